@@ -11,6 +11,7 @@ from strata.functions.text import (
     capitalize_first,
     decode,
     key_shape,
+    resolve_gender,
     standardize,
     trim_spaces,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "capitalize_first",
     "decode",
     "key_shape",
+    "resolve_gender",
     "month_diff",
     "parse_yyyymmdd",
     "ratio_1dp",

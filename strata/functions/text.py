@@ -63,3 +63,8 @@ def standardize(c: Column | str, aliases: Mapping[str, Sequence[str]], default:
 def key_shape(c: Column | str) -> Column:
     """Shape of a key: every ASCII letter becomes 'A' and every digit '9'."""
     return F.regexp_replace(F.regexp_replace(_col(c), "[A-Za-z]", "A"), "[0-9]", "9")
+
+
+def resolve_gender(primary: Column, fallback: Column, default: str = NOT_AVAILABLE) -> Column:
+    """The primary source's value unless it is ``default``, then the fallback's if known."""
+    return F.when(primary != F.lit(default), primary).otherwise(F.coalesce(fallback, F.lit(default)))

@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import explore, reports
+from strata.plans import explore, quality, reports
 from strata.plans.silver import (
     build_silver,
     silver_categories as _silver_categories,
@@ -166,3 +166,127 @@ def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_products(star_schema(spark, source_dir), AS_OF)
+
+
+# Data quality of the raw extracts.
+
+def preview_with_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_with_total(read_raw_tables(spark, source_dir))
+
+
+def conditional_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.conditional_counts(read_raw_tables(spark, source_dir))
+
+
+def completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.completeness(read_raw_tables(spark, source_dir))
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_keys(read_raw_tables(spark, source_dir), star_schema(spark, source_dir))
+
+
+def key_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.key_cardinality(read_raw_tables(spark, source_dir))
+
+
+def row_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.row_uniqueness(read_raw_tables(spark, source_dir))
+
+
+def sequence_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sequence_gaps(read_raw_tables(spark, source_dir))
+
+
+def formatted_key_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.formatted_key_gaps(read_raw_tables(spark, source_dir))
+
+
+def pattern_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.pattern_violations(read_raw_tables(spark, source_dir))
+
+
+def untrimmed_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.untrimmed_values(read_raw_tables(spark, source_dir))
+
+
+def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.domain_violations(read_raw_tables(spark, source_dir))
+
+
+def prefix_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.prefix_violations(read_raw_tables(spark, source_dir))
+
+
+def null_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_rows(read_raw_tables(spark, source_dir))
+
+
+def range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.range_violations(read_raw_tables(spark, source_dir))
+
+
+def date_validity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.date_validity_counts(read_raw_tables(spark, source_dir))
+
+
+def unparseable_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unparseable_dates(read_raw_tables(spark, source_dir))
+
+
+def chronology_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.chronology_violations(read_raw_tables(spark, source_dir))
+
+
+def version_chronology_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.version_chronology_violations(read_raw_tables(spark, source_dir))
+
+
+def mismatch_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.mismatch_rows(read_raw_tables(spark, source_dir))
+
+
+def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.numeric_profile(read_raw_tables(spark, source_dir))
+
+
+def approx_numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.approx_numeric_profile(read_raw_tables(spark, source_dir))
+
+
+def extreme_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.extreme_values(read_raw_tables(spark, source_dir))
+
+
+def value_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.value_frequencies(read_raw_tables(spark, source_dir))
+
+
+def grouped_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.grouped_frequencies(read_raw_tables(spark, source_dir))
+
+
+def key_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.key_format_profile(read_raw_tables(spark, source_dir))
+
+
+def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_scorecard(read_raw_tables(spark, source_dir), AS_OF)
+
+
+# Data quality of the star.
+
+def join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.join_fanout(silver_tables(spark, source_dir))
+
+
+def source_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_agreement(silver_tables(spark, source_dir))
+
+
+def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_facts(star_schema(spark, source_dir))
+
+
+def gold_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.gold_integrity_checks(star_schema(spark, source_dir))
