@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import explore, quality, reports
+from strata.plans import explore, loads, quality, reports
 from strata.plans.silver import (
     build_silver,
     silver_categories as _silver_categories,
@@ -24,7 +24,9 @@ from strata.plans.silver import (
 )
 from strata.plans.star import Star, build_star
 from strata.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from strata.session import run_dir
 from strata.sources.raw import RawTables, raw_table, read_raw_tables
+from strata.sources.warehouse import Warehouse
 
 # Snapshot date of the extracts: "today" for every age and recency rule.
 AS_OF = date(2025, 7, 1)
@@ -290,3 +292,23 @@ def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.gold_integrity_checks(star_schema(spark, source_dir))
+
+
+# Warehouse loads.  Each run writes a new warehouse folder below the shared
+# scratch folder (spark.checkpoint.dir) and points the catalog at it.
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse in a fresh folder below the session's shared scratch folder."""
+    return Warehouse(spark, run_dir(spark, "warehouse"))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver load with the raw tables as the bronze layer; returns the audit rows."""
+    return loads.load_silver(read_raw_tables(spark, source_dir), new_warehouse(spark), AS_OF)
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver load from the raw tables, then the gold publish; returns object row counts."""
+    warehouse = new_warehouse(spark)
+    loads.load_silver(read_raw_tables(spark, source_dir), warehouse, AS_OF)
+    return loads.publish_gold(warehouse, AS_OF)
