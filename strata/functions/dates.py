@@ -15,11 +15,18 @@ def parse_yyyymmdd(c: Column | str) -> Column:
 
     Only a value of exactly eight digits that names a real calendar day gives a
     date; 0, other lengths and impossible days such as month 13 give NULL.
+    The parts are taken arithmetically and checked against the month's last
+    day before ``make_date`` runs, so no string is formatted or parsed and no
+    invalid date ever reaches ``make_date``.
     """
     v = _col(c)
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     return F.when(
-        v.between(10000000, 99999999),
-        F.try_to_date(v.cast("string"), "yyyyMMdd"),
+        v.between(10000000, 99999999) & month.between(1, 12),
+        F.when(day.between(F.lit(1), month_end), F.make_date(year, month, day)),
     )
 
 
