@@ -9,9 +9,17 @@ from strata.schemas import row_width_bound
 
 # Largest lookup side, in bytes, that is shipped whole to every executor.
 DEFAULT_BROADCAST_BUDGET = 64 * 1024 * 1024
+# Session setting that overrides the budget, in bytes.
+BUDGET_SETTING = "strata.lookup.broadcastBytes"
 
 
-def fits_broadcast(df: DataFrame, budget: int = DEFAULT_BROADCAST_BUDGET) -> bool:
+def broadcast_budget(df: DataFrame) -> int:
+    """The broadcast budget of ``df``'s session (setting or default)."""
+    value = df.sparkSession.conf.get(BUDGET_SETTING, None)
+    return int(value) if value else DEFAULT_BROADCAST_BUDGET
+
+
+def fits_broadcast(df: DataFrame, budget: int | None = None) -> bool:
     """True when ``df`` provably fits ``budget`` bytes.
 
     The proof is the exact row count times an upper bound of the row width:
@@ -19,6 +27,7 @@ def fits_broadcast(df: DataFrame, budget: int = DEFAULT_BROADCAST_BUDGET) -> boo
     is fixed-width.  The count is a cheap job on a checkpointed or small side;
     once the rows exceed the budget even at minimum width, counting stops.
     """
+    budget = broadcast_budget(df) if budget is None else budget
     width = row_width_bound(df.schema)
     max_rows = budget // width
     return df.limit(max_rows + 1).count() <= max_rows
@@ -29,7 +38,7 @@ def lookup_join(
     right: DataFrame,
     on: Column | str | list[str],
     how: str = "left",
-    budget: int = DEFAULT_BROADCAST_BUDGET,
+    budget: int | None = None,
 ) -> DataFrame:
     """Join ``left`` to a lookup table ``right``.
 
