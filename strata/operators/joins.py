@@ -33,20 +33,68 @@ def fits_broadcast(df: DataFrame, budget: int | None = None) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "left",
+    target_tasks: int | None = None,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle join that splits hot keys of ``left`` across several tasks.
+
+    A key is hot when it holds more than 1/``target_tasks`` of the left rows
+    (``target_tasks`` defaults to ``spark.sql.shuffle.partitions``); there can
+    be fewer than ``target_tasks`` such keys, so the hot-key table has a proven
+    bound and is broadcast.  A hot key with n rows gets
+    ``ceil(n * target_tasks / total)`` salts: its left rows are spread over
+    that many salts by a hash of the whole row (deterministic, so a retried
+    task writes the same output), and its right rows are copied once per salt.
+    The copies add fewer than ``2 * target_tasks`` right rows per right row of
+    a hot key.  All other keys keep salt 0, so they join as usual.  The NULL
+    key, which orphan rows share, is salted like any hot key.
+
+    Key frequencies are counted on ``key_source`` (default ``left``), a
+    DataFrame with the same key column that is cheaper to scan, for example
+    the base table before earlier joins; only that column is read.
+    """
+    spark = left.sparkSession
+    tasks = target_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    source = (key_source if key_source is not None else left).select(F.col(left_key).alias("__hot_key"))
+    counts = source.groupBy("__hot_key").agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).scalar()
+    hot = (counts.where(F.col("__n") * tasks > total)
+           .select("__hot_key", F.ceil(F.col("__n") * tasks / total).cast("int").alias("__salts")))
+    hot = F.broadcast(hot)
+
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = (left.join(hot, left[left_key].eqNullSafe(hot["__hot_key"]), "left")
+                   .withColumn("__salt", F.coalesce(F.pmod(row_hash, F.col("__salts")), F.lit(0)).cast("int"))
+                   .drop("__hot_key", "__salts"))
+    salted_right = (right.join(hot, right[right_key] == hot["__hot_key"], "left")
+                    .withColumn("__salt_r", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1)))
+                    .drop("__hot_key", "__salts"))
+    cond = (salted_left[left_key] == salted_right[right_key]) & (salted_left["__salt"] == salted_right["__salt_r"])
+    return salted_left.join(salted_right, cond, how).drop("__salt", "__salt_r")
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
-    on: Column | str | list[str],
+    left_key: str,
+    right_key: str,
     how: str = "left",
     budget: int | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``left`` to a lookup table ``right``.
+    """Join ``left`` to a lookup table ``right`` on ``left_key = right_key``.
 
     If ``right`` provably fits the broadcast budget it is broadcast, so the
     large side is never shuffled and a hot key on it costs nothing extra.
-    Otherwise both sides shuffle on the key; adaptive execution then splits any
-    partition of ``left`` that a hot key (or the NULL key of orphan rows) makes
-    much larger than the rest.
+    Otherwise both sides shuffle on the key with hot keys salted
+    (``salted_join``); adaptive execution may still split what remains uneven.
     """
-    side = F.broadcast(right) if fits_broadcast(right, budget) else right
-    return left.join(side, on, how)
+    if fits_broadcast(right, budget):
+        return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
+    return salted_join(left, right, left_key, right_key, how, key_source=key_source)

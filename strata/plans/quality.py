@@ -226,7 +226,7 @@ def join_fanout(silver: RawTables) -> DataFrame:
                          F.col("row_count").cast("long")))
     cats = matches(silver.categories, "id", "n_cat")
     current = silver.products.where(F.col("prd_end_dt").isNull()).select("prd_key", "prd_cat_id")
-    p = (lookup_join(current, cats, current.prd_cat_id == cats.n_cat_key, "left")
+    p = (lookup_join(current, cats, "prd_cat_id", "n_cat_key", "left")
          .select("prd_key", F.greatest(F.coalesce("n_cat", F.lit(0)), F.lit(1)).alias("n")))
     products = (p.groupBy("prd_key").agg(F.sum("n").alias("row_count")).where(F.col("row_count") > 1)
                 .select(F.lit("product").alias("entity"), F.col("prd_key").alias("key_value"), F.col("row_count").cast("long")))
@@ -246,7 +246,7 @@ def source_agreement(silver: RawTables) -> DataFrame:
 
 def _flag_missing(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
     keys = dim.select(F.col(key).alias(f"__{key}")).where(F.col(f"__{key}").isNotNull()).distinct()
-    joined = lookup_join(fact, keys.withColumn(flag, F.lit(False)), fact[key] == keys[f"__{key}"], "left")
+    joined = lookup_join(fact, keys.withColumn(flag, F.lit(False)), key, f"__{key}", "left")
     return joined.drop(f"__{key}").withColumn(flag, F.coalesce(F.col(flag), F.lit(True)))
 
 

@@ -63,7 +63,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """
     current = current_versions(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("category_id"), "cat", "subcat", "maintenance")
-    joined = lookup_join(current, cats, current.prd_cat_id == cats.category_id, "left")
+    joined = lookup_join(current, cats, "prd_cat_id", "category_id", "left")
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -94,8 +94,8 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         "sls_sales", "sls_quantity", "sls_price",
     )
-    with_product = lookup_join(lines, prod_keys, lines.sls_prd_key == prod_keys.fk_product_number, "left")
-    with_both = lookup_join(with_product, cust_keys, with_product.sls_cust_id == cust_keys.fk_customer_id, "left")
+    with_product = lookup_join(lines, prod_keys, "sls_prd_key", "fk_product_number", "left", key_source=lines)
+    with_both = lookup_join(with_product, cust_keys, "sls_cust_id", "fk_customer_id", "left", key_source=lines)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),

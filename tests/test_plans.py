@@ -47,7 +47,11 @@ def test_fact_lookups_shuffle_when_over_budget(spark, small_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = jobs.fact_sales(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
-        assert "BroadcastHashJoin" not in plan and plan.count("SortMergeJoin") == 2
+        # Both dimension lookups shuffle; the only broadcasts are the hot-key tables of the salting.
+        assert plan.count("SortMergeJoin") == 2
+        for line in plan.splitlines():
+            if "BroadcastHashJoin" in line:
+                assert "__hot_key" in line
     finally:
         spark.conf.unset(BUDGET_SETTING)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -56,3 +60,19 @@ def test_fact_lookups_shuffle_when_over_budget(spark, small_dir):
 def test_dedup_limits_rows_per_key_before_shuffle(spark, small_dir):
     plan = _plan(jobs.silver_customers(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_salted_join_equals_plain_join_on_skewed_keys(spark):
+    from pyspark.sql import functions as F
+    from strata.operators.joins import salted_join
+    # One key holds a third of the rows, another a sixth; a share of rows has no key.
+    left = spark.range(0, 6000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 6 == 1, F.lit(2))
+        .when(F.col("id") % 12 == 5, F.lit(None)).otherwise(F.col("id")).alias("k"),
+        F.col("id").alias("v"))
+    right = spark.range(0, 3000).select(F.col("id").alias("rk"), (F.col("id") * 10).alias("attr"))
+    right = right.unionByName(right.where("rk = 2"))  # a repeated lookup key multiplies rows
+    salted = salted_join(left, right, "k", "rk", "left", target_tasks=8)
+    plain = left.join(right, left.k == right.rk, "left")
+    assert salted.columns == plain.columns
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
