@@ -67,8 +67,11 @@ def age_groups(birthdate: Column, as_of: date, bands: Sequence[tuple[int, str]]
 
 
 def spending_segment(lifespan: Column, sales: Column, months: int = 12, spend: int = 5000) -> Column:
-    """'New' under ``months`` of lifespan, else 'Regular' up to ``spend``, else 'VIP'."""
-    return F.when(lifespan < months, "New").when(sales <= spend, "Regular").otherwise("VIP")
+    """'New' under ``months`` of lifespan (or none), else 'Regular' up to ``spend``, else 'VIP'.
+
+    NULL sales with a long lifespan fall through to 'VIP'.
+    """
+    return F.when(F.coalesce(lifespan, F.lit(0)) < months, "New").when(sales <= spend, "Regular").otherwise("VIP")
 
 
 def performance_tier(sales: Column, cuts: Sequence[tuple[int, str]] = PERFORMANCE_CUTS, top: str = TOP_TIER) -> Column:
