@@ -1,4 +1,4 @@
-"""Reference SQL for the queries, as DuckDB text over the raw tables.
+"""Expected-result SQL for the queries, as DuckDB text over the raw tables.
 
 Each ``<query>.sql`` file beside this module states in plain SQL what its
 query returns, with the raw tables available under their own names.  A file
@@ -24,12 +24,12 @@ def _strip_comments(sql: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected-result SQL."""
     preludes = {p for parts in _PRELUDES.values() for p in parts}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in preludes)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The complete SQL text of query ``name``."""
     body = _read(name)
     first = body.splitlines()[0] if body else ""

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL.
+"""Every query with expected-result SQL returns the same rows as that SQL.
 
 The comparison runs on the smallest tables and on the odd copy, which holds
 NULLs, repeated rows and repeated keys.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
-from strata.plans.reference_sql import available, reference_sql
+from strata.plans.expected_sql import available, expected_sql
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -28,12 +28,12 @@ def duck_odd(odd_dir):
 
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_small(spark, small_dir, duck_small, name):
+def test_matches_expected_sql_small(spark, small_dir, duck_small, name):
     job = getattr(jobs, name)
-    assert_same(job(spark, small_dir), duck_small, reference_sql(name), drop=_VOLATILE)
+    assert_same(job(spark, small_dir), duck_small, expected_sql(name), drop=_VOLATILE)
 
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_odd(spark, odd_dir, duck_odd, name):
+def test_matches_expected_sql_odd(spark, odd_dir, duck_odd, name):
     job = getattr(jobs, name)
-    assert_same(job(spark, odd_dir), duck_odd, reference_sql(name), drop=_VOLATILE)
+    assert_same(job(spark, odd_dir), duck_odd, expected_sql(name), drop=_VOLATILE)

@@ -1,7 +1,7 @@
 """Cleansing, key and report rules on small rows written for each case.
 
 Expected values are literal, so a misreading shared by the Spark code and the
-reference SQL would still be caught here.
+expected-result SQL would still be caught here.
 """
 
 from __future__ import annotations
