@@ -22,7 +22,7 @@ from strata.plans.silver import (
     silver_products as _silver_products,
     silver_sales as _silver_sales,
 )
-from strata.plans.star import Star, build_star
+from strata.plans.star import LazyStar, build_star
 from strata.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from strata.session import run_dir
 from strata.sources.raw import RawTables, raw_table, read_raw_tables
@@ -37,7 +37,7 @@ def silver_tables(spark: SparkSession, source_dir: str, as_of: date = AS_OF) ->
     return build_silver(read_raw_tables(spark, source_dir), as_of)
 
 
-def star_schema(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> Star:
+def star_schema(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> LazyStar:
     """The gold star computed from the raw tables."""
     return build_star(silver_tables(spark, source_dir, as_of))
 

@@ -80,7 +80,7 @@ def oldest_youngest_customers(star: Star, as_of: date) -> DataFrame:
         )).alias("s")
     ).select("s.side", "s.bd")
     picked = dim.join(F.broadcast(sides), dim.birthdate == sides.bd, "inner")
-    return picked.orderBy("side").select(
+    return picked.orderBy("side", "customer_key").select(
         "first_name", "last_name", "birthdate", year_diff(F.col("birthdate"), F.lit(as_of)).alias("age")
     )
 

@@ -4,4 +4,4 @@ FROM (
     SELECT 0 AS side, * FROM dim_customers WHERE birthdate = (SELECT min(birthdate) FROM dim_customers)
     UNION ALL
     SELECT 1 AS side, * FROM dim_customers WHERE birthdate = (SELECT max(birthdate) FROM dim_customers))
-ORDER BY side
+ORDER BY side, customer_key

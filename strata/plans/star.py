@@ -8,6 +8,7 @@ later key.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,8 +110,31 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     )
 
 
-def build_star(silver: RawTables) -> Star:
-    """Both dimensions and the fact, built together from the silver tables."""
-    customers = dim_customers(silver.customers, silver.demographics, silver.locations)
-    products = dim_products(silver.products, silver.categories)
-    return Star(customers, products, fact_sales(silver.sales, customers, products))
+class LazyStar:
+    """The star built from silver on first use, one table at a time.
+
+    Each dimension is built (and its keys assigned) at most once; the fact
+    uses those same dimension DataFrames, so its keys match them.  A query
+    that reads only one dimension never builds the other.
+    """
+
+    def __init__(self, silver: RawTables):
+        self._silver = silver
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        s = self._silver
+        return dim_customers(s.customers, s.demographics, s.locations)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return dim_products(self._silver.products, self._silver.categories)
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return fact_sales(self._silver.sales, self.dim_customers, self.dim_products)
+
+
+def build_star(silver: RawTables) -> LazyStar:
+    """Both dimensions and the fact from the silver tables, built on first use."""
+    return LazyStar(silver)
