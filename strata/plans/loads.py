@@ -141,6 +141,24 @@ def publish_gold(warehouse: Warehouse, as_of: date) -> DataFrame:
     return warehouse.spark.createDataFrame([(name, counts[name]) for name in GOLD_OBJECTS], "object_name string, row_count bigint")
 
 
+def publish_views(star: Star, as_of: date) -> list[str]:
+    """Publish the star and both reports as temporary views of this session.
+
+    The views are recomputed on every read (nothing is stored), which suits
+    small data or a quick look; ``publish_gold`` materializes them instead.
+    """
+    objects = {
+        "dim_customers": star.dim_customers,
+        "dim_products": star.dim_products,
+        "fact_sales": star.fact_sales,
+        "report_customers": reports.report_customers(star, as_of),
+        "report_products": reports.report_products(star, as_of),
+    }
+    for name, df in objects.items():
+        df.createOrReplaceTempView(name)
+    return list(objects)
+
+
 def refresh_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Run bronze load, silver load and gold publish in order.
 
@@ -155,23 +173,24 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehous
             .unionByName(gold.select(F.lit(GOLD).alias("layer"), F.col("object_name").alias("table_name"), "row_count")))
 
 
-def table_census(warehouse: Warehouse) -> DataFrame:
-    """Every table and view of the three layers with its row count, in one job."""
+def table_census(warehouse: Warehouse, layers: tuple[str, ...] = LAYERS) -> DataFrame:
+    """Every table and view of the given layers with its row count, in one job."""
     parts = []
-    for layer in LAYERS:
+    for layer in layers:
         for name, kind in warehouse.tables(layer):
             parts.append(warehouse.table(layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(kind).alias("table_type"), "row_count"))
     return _union(parts, "layer string, table_name string, table_type string, row_count bigint", warehouse.spark)
 
 
-def column_census(warehouse: Warehouse) -> DataFrame:
-    """Every column of every warehouse table: position, Spark type and non-null count.
+def column_census(warehouse: Warehouse, layers: tuple[str, ...] = LAYERS) -> DataFrame:
+    """Every column of every table in the given layers: position, Spark type and non-null count.
 
     Each table is scanned once, with one count per column in one aggregate.
+    Pass ``layers=("gold",)`` for the published star and reports only.
     """
     parts = []
-    for layer in LAYERS:
+    for layer in layers:
         for name, _ in warehouse.tables(layer):
             df = warehouse.table(layer, name)
             fields = df.schema.fields

@@ -25,6 +25,8 @@ AMOUNT_COLUMNS = ("sls_sales", "sls_quantity", "sls_price")
 NAME_COLUMNS = ("cst_firstname", "cst_lastname")
 # Allowed codes, compared without trailing spaces and case.
 ALLOWED_CODES = {"cst_marital_status": ("S", "M"), "cst_gndr": ("F", "M")}
+# Allowed values once silver has decoded the codes into labels.
+ALLOWED_LABELS = {"cst_marital_status": ("SINGLE", "MARRIED", "N/A"), "cst_gndr": ("FEMALE", "MALE", "N/A")}
 # Allowed key prefixes per (table, column), compared without trailing spaces and case.
 ALLOWED_PREFIXES = {
     (SALES, "sls_ord_num"): ("SO",),
@@ -322,7 +324,10 @@ def _integrity(raw: RawTables) -> DataFrame:
     ids = raw.customers.select(F.col("cst_id").alias("sls_cust_id")).where(F.col("sls_cust_id").isNotNull()).distinct()
     orphan_c = by_cust.join(ids, "sls_cust_id", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("v"))
     by_prod = sales.groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("n"))
-    numbers = raw.products.select(F.substr(F.col("prd_key"), F.lit(7)).alias("sls_prd_key")).distinct()
+    # Bronze product keys carry the category prefix; silver keys are already the product number.
+    has_category = "prd_cat_id" not in raw.products.columns
+    number = F.substr(F.col("prd_key"), F.lit(7)) if has_category else F.col("prd_key")
+    numbers = raw.products.select(number.alias("sls_prd_key")).distinct()
     orphan_p = by_prod.join(numbers, "sls_prd_key", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("v"))
 
     def row(name: str, v: DataFrame) -> DataFrame:
@@ -333,10 +338,11 @@ def _integrity(raw: RawTables) -> DataFrame:
 
 
 def quality_scorecard(raw: RawTables, as_of: date) -> DataFrame:
-    """One row per raw table, quality dimension and check: rows checked and violations.
+    """One row per table, quality dimension and check: rows checked and violations.
 
-    Row-level checks of a table share one scan; duplicate and integrity
-    checks add one grouped aggregate each.
+    Runs on the bronze tables or on the silver ones (where cleaned defects
+    should be gone).  Row-level checks of a table share one scan; duplicate
+    and integrity checks add one grouped aggregate each.
     """
     tables = raw.by_name()
     row_checks: dict[str, list[tuple[str, str, Column]]] = {
@@ -348,13 +354,17 @@ def quality_scorecard(raw: RawTables, as_of: date) -> DataFrame:
 
     for c in NAME_COLUMNS:
         row_checks[CUSTOMERS].append(("validity", f"untrimmed_{c}", untrimmed(c)))
-    for c, allowed in ALLOWED_CODES.items():
+    decoded = "dwh_create_date" in tables[CUSTOMERS].columns
+    for c, allowed in (ALLOWED_LABELS if decoded else ALLOWED_CODES).items():
         row_checks[CUSTOMERS].append(("validity", f"domain_{c}", F.col(c).isNotNull() & ~F.upper(F.rtrim(F.col(c))).isin(*allowed)))
     row_checks[PRODUCTS].append(("validity", "untrimmed_prd_nm", untrimmed("prd_nm")))
     for (t, c), prefixes in ALLOWED_PREFIXES.items():
         row_checks[t].append(("validity", f"prefix_{c}", profile.lacks_prefix(F.col(c), prefixes)))
+    sales_types = dict(tables[SALES].dtypes)
     for c in SALES_DATES:
-        row_checks[SALES].append(("validity", f"unparseable_{c}", parse_yyyymmdd(c).isNull()))
+        # Bronze keeps integer yyyymmdd dates; in silver they are already dates or NULL.
+        bad = F.col(c).isNull() if sales_types[c] == "date" else parse_yyyymmdd(c).isNull()
+        row_checks[SALES].append(("validity", f"unparseable_{c}", bad))
     row_checks[SALES].append(("accuracy", "non_positive_amounts", profile.non_positive(AMOUNT_COLUMNS)))
     row_checks[DEMOGRAPHICS].append(("accuracy", "future_birthdate", F.col("bdate") > F.lit(as_of)))
     left, right = _sales_rules()["sales_vs_quantity_price"]

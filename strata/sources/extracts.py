@@ -49,11 +49,22 @@ def extract_path(extract_dir: str, table: str) -> str:
     return f"{extract_dir.rstrip('/')}/{case_blind_glob(EXTRACT_FILES[table])}"
 
 
-def read_extract(spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
+def read_extract(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    mode: str = "FAILFAST",
+    corrupt_column: str | None = None,
+) -> DataFrame:
     """Typed, positional CSV scan of one extract.
 
-    ``FAILFAST`` stops at the first malformed line; ``PERMISSIVE`` keeps
-    going and reads bad fields as NULL.
+    ``FAILFAST`` stops at the first malformed line.  ``PERMISSIVE`` keeps
+    going and reads bad fields as NULL; with ``corrupt_column`` the raw text
+    of each malformed line is kept in that extra column for inspection.
     """
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("mode", mode).csv(path)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("mode", mode)
+    if corrupt_column:
+        schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType(), True)])
+        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
+    return reader.schema(schema).csv(path)
 
