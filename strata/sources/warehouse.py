@@ -67,8 +67,8 @@ class Warehouse:
         second pass over the data.
         """
         self.ensure_layers()
-        path = f"{self.root.rstrip('/')}/{layer}/{name}/version={self.run_id}"
-        seen = Observation(f"{layer}_{name}_{self.run_id}")
+        path = f"{self.root.rstrip('/')}/{layer}/{name}/version={uuid.uuid4().hex[:16]}"
+        seen = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(seen.get["rows"])
         target = self.qualified(layer, name)

@@ -101,3 +101,41 @@ def test_text_over_width_fails_silver(spark, small_dir):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), namespace="wide_")
     with pytest.raises(loads.LoadError):
         loads.load_silver(bronze, warehouse, AS_OF)
+
+
+def test_permissive_read_keeps_malformed_line(spark):
+    from strata.schemas import BRONZE_SCHEMAS
+    from strata.sources.extracts import read_extract
+    root = tempfile.mkdtemp(prefix="permissive-")
+    # Made-up extract: the second data line has a non-numeric id.
+    text = "cst_id,cst_key,a,b,c,d,e\n1,AW00000001, Ann ,Lee,S,F,2020-01-01\nxx,AW2,,,,,\n"
+    spark.sparkContext.parallelize([text], 1).saveAsTextFile(f"{root}/cust")
+    df = read_extract(spark, f"{root}/cust", BRONZE_SCHEMAS["crm_cust_info"], mode="PERMISSIVE", corrupt_column="_bad")
+    rows = sorted(df.collect(), key=lambda r: r.cst_key)
+    assert [(r.cst_id, r.cst_key, r.cst_firstname, r._bad) for r in rows] == [
+        (1, "AW00000001", " Ann ", None), (None, "AW2", None, "xx,AW2,,,,,")]
+
+
+def test_gold_only_census_and_views(spark, loaded, small_dir):
+    from strata import jobs
+    _, warehouse, _ = loaded
+    loads.load_silver(loads.warehouse_layer(warehouse, BRONZE), warehouse, AS_OF)
+    loads.publish_gold(warehouse, AS_OF)
+    gold_tables = {r.table_name for r in loads.table_census(warehouse, layers=("gold",)).collect()}
+    assert gold_tables == set(GOLD_OBJECTS)
+    assert {r.layer for r in loads.column_census(warehouse, layers=("gold",)).collect()} == {"gold"}
+    names = loads.publish_views(jobs.star_schema(spark, small_dir), AS_OF)
+    assert spark.table("report_customers").count() == jobs.report_customers(spark, small_dir).count()
+    assert names == list(GOLD_OBJECTS)
+
+
+def test_silver_scorecard_shows_cleaned_defects_gone(spark, odd_dir):
+    from strata import jobs
+    from strata.plans import quality
+    card = {(r.table_name, r.check_name): r.violations
+            for r in quality.quality_scorecard(jobs.silver_tables(spark, odd_dir), AS_OF).collect()}
+    for check in [("crm_cust_info", "domain_cst_gndr"), ("crm_cust_info", "domain_cst_marital_status"),
+                  ("crm_cust_info", "untrimmed_cst_firstname"), ("crm_cust_info", "null_cst_id"),
+                  ("crm_cust_info", "duplicate_key"), ("erp_cust_az12", "future_birthdate"),
+                  ("crm_prd_info", "version_chronology"), ("crm_prd_info", "null_prd_cost")]:
+        assert card[check] == 0, check
