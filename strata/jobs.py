@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import explore, loads, quality, reports
+from strata.plans import explore, loads, quality, reports, trends
 from strata.plans.silver import (
     build_silver,
     silver_categories as _silver_categories,
@@ -312,3 +312,21 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     loads.load_silver(read_raw_tables(spark, source_dir), warehouse, AS_OF)
     return loads.publish_gold(warehouse, AS_OF)
+
+
+# Trends and shares.
+
+def sales_trend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.sales_trend_by_month(star_schema(spark, source_dir))
+
+
+def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.category_share(star_schema(spark, source_dir))
+
+
+def customer_segments_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.customer_segments_summary(star_schema(spark, source_dir), AS_OF)
+
+
+def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.yearly_product_performance(star_schema(spark, source_dir))
