@@ -10,6 +10,8 @@ only after the write succeeded.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,28 +55,51 @@ def _finish(warehouse: Warehouse, rows: list[tuple], error: BaseException | None
     audit = audit_frame(warehouse.spark, rows)
     record_audit(warehouse, audit)
     if error is not None:
-        raise LoadError(f"{step} failed at {rows[-1][1]}: {error}") from error
+        failed = [r[1] for r in rows if r[4] != "ok"]
+        raise LoadError(f"{step} failed for {', '.join(failed)}: {error}") from error
     return audit
 
 
-def load_bronze(spark: SparkSession, extract_dir: str, warehouse: Warehouse, mode: str = "FAILFAST") -> DataFrame:
+def _load_tables(layer: str, steps: dict[str, Callable[[], tuple[int, int]]], parallelism: int) -> tuple[list[tuple], BaseException | None]:
+    """Run independent table loads concurrently; audit rows come back in table order.
+
+    Each step returns (rows_read, rows_written).  Spark runs jobs submitted
+    from several threads side by side, so small tables no longer wait for
+    large ones.  Every table gets its audit row, ok or failed; the first
+    failure in table order is returned to be raised.
+    """
+    def run(table: str) -> tuple[tuple, BaseException | None]:
+        started = time.monotonic()
+        try:
+            read, written = steps[table]()
+            return audit_row(layer, table, read, written, started), None
+        except Exception as exc:
+            return audit_row(layer, table, None, None, started, exc), exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, list(steps)))
+    rows = [r for r, _ in results]
+    errors = [e for _, e in results if e is not None]
+    return rows, (errors[0] if errors else None)
+
+
+def load_bronze(spark: SparkSession, extract_dir: str, warehouse: Warehouse, mode: str = "FAILFAST",
+                parallelism: int = len(SOURCE_TABLES)) -> DataFrame:
     """Land the six CSV extracts unchanged into typed bronze tables.
 
     rows_read is counted on the scan as the table is written; rows_written is
     the row count of the table now behind the name.
     """
-    rows: list[tuple] = []
-    for table in SOURCE_TABLES:
-        started = time.monotonic()
-        try:
+    def step(table: str) -> Callable[[], tuple[int, int]]:
+        def load() -> tuple[int, int]:
             df = read_extract(spark, extract_path(extract_dir, table), BRONZE_SCHEMAS[table], mode)
             read = warehouse.full_refresh(BRONZE, table, df)
-            written = warehouse.table(BRONZE, table).count()
-            rows.append(audit_row(BRONZE, table, read, written, started))
-        except Exception as exc:
-            rows.append(audit_row(BRONZE, table, None, None, started, exc))
-            return _finish(warehouse, rows, exc, "bronze load")
-    return _finish(warehouse, rows, None, "bronze load")
+            return read, warehouse.table(BRONZE, table).count()
+        return load
+
+    warehouse.ensure_layers()
+    rows, error = _load_tables(BRONZE, {t: step(t) for t in SOURCE_TABLES}, parallelism)
+    return _finish(warehouse, rows, error, "bronze load")
 
 
 def _silver_builders(as_of: date, loaded_at: datetime):
@@ -88,26 +113,27 @@ def _silver_builders(as_of: date, loaded_at: datetime):
     }
 
 
-def load_silver(bronze: RawTables, warehouse: Warehouse, as_of: date, loaded_at: datetime | None = None) -> DataFrame:
+def load_silver(bronze: RawTables, warehouse: Warehouse, as_of: date, loaded_at: datetime | None = None,
+                parallelism: int = len(SOURCE_TABLES)) -> DataFrame:
     """Rebuild the six silver tables from bronze, stamped with one load time.
 
-    The six builds are independent; each applies its silver schema (column
-    order, types, text width) and fails its table on text that is too long.
+    The six builds are independent and run concurrently; each applies its
+    silver schema (column order, types, text width) and fails its table on
+    text that is too long.
     """
     stamp = loaded_at or datetime.now()
     builders = _silver_builders(as_of, stamp)
     sources = bronze.by_name()
-    rows: list[tuple] = []
-    for table in SOURCE_TABLES:
-        started = time.monotonic()
-        try:
+
+    def step(table: str) -> Callable[[], tuple[int, int]]:
+        def load() -> tuple[int, int]:
             read = sources[table].count()
-            written = warehouse.full_refresh(SILVER, table, builders[table](sources[table]))
-            rows.append(audit_row(SILVER, table, read, written, started))
-        except Exception as exc:
-            rows.append(audit_row(SILVER, table, None, None, started, exc))
-            return _finish(warehouse, rows, exc, "silver load")
-    return _finish(warehouse, rows, None, "silver load")
+            return read, warehouse.full_refresh(SILVER, table, builders[table](sources[table]))
+        return load
+
+    warehouse.ensure_layers()
+    rows, error = _load_tables(SILVER, {t: step(t) for t in SOURCE_TABLES}, parallelism)
+    return _finish(warehouse, rows, error, "silver load")
 
 
 def warehouse_layer(warehouse: Warehouse, layer: str) -> RawTables:
@@ -130,14 +156,25 @@ def publish_gold(warehouse: Warehouse, as_of: date) -> DataFrame:
     the published star.  Returns (object_name, row_count) per object.
     """
     silver = warehouse_layer(warehouse, SILVER)
+    warehouse.ensure_layers()
     counts: dict[str, int] = {}
-    counts["dim_customers"] = warehouse.full_refresh(GOLD, "dim_customers", dim_customers(silver.customers, silver.demographics, silver.locations))
-    counts["dim_products"] = warehouse.full_refresh(GOLD, "dim_products", dim_products(silver.products, silver.categories))
+
+    def publish(builds: dict[str, Callable[[], DataFrame]]) -> None:
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            futures = {name: pool.submit(lambda n=name: warehouse.full_refresh(GOLD, n, builds[n]())) for name in builds}
+            counts.update({name: f.result() for name, f in futures.items()})
+
+    publish({
+        "dim_customers": lambda: dim_customers(silver.customers, silver.demographics, silver.locations),
+        "dim_products": lambda: dim_products(silver.products, silver.categories),
+    })
     counts["fact_sales"] = warehouse.full_refresh(
         GOLD, "fact_sales", fact_sales(silver.sales, warehouse.table(GOLD, "dim_customers"), warehouse.table(GOLD, "dim_products")))
     star = gold_star(warehouse)
-    counts["report_customers"] = warehouse.full_refresh(GOLD, "report_customers", reports.report_customers(star, as_of))
-    counts["report_products"] = warehouse.full_refresh(GOLD, "report_products", reports.report_products(star, as_of))
+    publish({
+        "report_customers": lambda: reports.report_customers(star, as_of),
+        "report_products": lambda: reports.report_products(star, as_of),
+    })
     return warehouse.spark.createDataFrame([(name, counts[name]) for name in GOLD_OBJECTS], "object_name string, row_count bigint")
 
 

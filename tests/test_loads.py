@@ -86,9 +86,10 @@ def test_malformed_extract_is_recorded_and_raised(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), namespace="bad_")
     with pytest.raises(loads.LoadError):
         loads.load_bronze(spark, root, warehouse)
-    log = spark.read.parquet(f"{warehouse.root}/_audit/load_runs").collect()
-    assert [(r.table_name, r.status) for r in log] == [("crm_cust_info", "failed")]
-    assert log[0].error
+    log = {r.table_name: r for r in spark.read.parquet(f"{warehouse.root}/_audit/load_runs").collect()}
+    assert set(log) == set(SOURCE_TABLES)
+    assert log["crm_cust_info"].status == "failed" and log["crm_cust_info"].error
+    assert log["crm_cust_info"].rows_written is None
 
 
 def test_text_over_width_fails_silver(spark, small_dir):

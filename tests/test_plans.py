@@ -76,3 +76,25 @@ def test_salted_join_equals_plain_join_on_skewed_keys(spark):
     plain = left.join(right, left.k == right.rk, "left")
     assert salted.columns == plain.columns
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_salted_path_gives_same_star_results(spark, odd_dir):
+    from strata.operators.joins import BUDGET_SETTING
+    from strata.plans import reports, quality
+
+    def results():
+        star = jobs.star_schema(spark, odd_dir)
+        return (star.fact_sales.collect(), reports.report_customers(star, jobs.AS_OF).collect(),
+                quality.orphan_facts(star).count())
+
+    broadcast_run = results()
+    spark.conf.set(BUDGET_SETTING, "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted_run = results()
+    finally:
+        spark.conf.unset(BUDGET_SETTING)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, salted_run[0]), key=repr) == sorted(map(tuple, broadcast_run[0]), key=repr)
+    assert sorted(map(tuple, salted_run[1]), key=repr) == sorted(map(tuple, broadcast_run[1]), key=repr)
+    assert salted_run[2] == broadcast_run[2]
