@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import capitalize_first, decode, parse_yyyymmdd, standardize, trim_spaces, trunc_int
+from strata.operators.keys import stable_sort
 from strata.schemas import TEXT_WIDTH
 
 
@@ -100,12 +101,49 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 def derive_validity(df: DataFrame, keys: Sequence[str], start: str, end: str, ties: Sequence[str] = ()) -> DataFrame:
     """Rebuild version end dates: the day before the next version starts.
 
-    Versions of one key are ordered by ``start``, then ``ties``.  The last
-    version, and any version without a start date, gets a NULL end.
+    Versions of one key are ordered by ``start``, then ``ties`` (NULLs
+    first).  The last version, and any version without a start date, gets a
+    NULL end.
+
+    A plain window partitioned by key would put all versions of one key in
+    one task.  Instead the rows are sorted globally by (key, start, ties) and
+    pinned (``stable_sort``), so a key with very many versions spans several
+    partitions.  The next start is looked up inside each (partition, key) run;
+    the last row of a partition takes the first row of the next non-empty
+    partition when it has the same key.  That boundary table has one row per
+    partition and is broadcast.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(), *[F.col(t).asc_nulls_first() for t in ties])
-    next_start = F.lead(F.col(start)).over(w)
-    return df.withColumn(end, F.when(F.col(start).isNotNull(), F.date_sub(next_start, 1)))
+    spark = df.sparkSession
+    order_cols = [*keys, start, *ties]
+    ordered, counts = stable_sort(df, [F.col(c).asc_nulls_first() for c in order_cols])
+    tagged = ordered.withColumn("__pid", F.spark_partition_id())
+
+    firsts = {r["__pid"]: r["__first"] for r in
+              tagged.groupBy("__pid").agg(F.min(F.struct(*[F.col(c) for c in order_cols])).alias("__first")).collect()}
+    boundary_rows = []
+    following = None
+    for p in range(len(counts) - 1, -1, -1):
+        if following is not None:
+            boundary_rows.append((p, *[following[k] for k in keys], following[start]))
+        if counts[p] > 0:
+            following = firsts[p]
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    start_field = df.schema[start]
+    boundary_schema = T.StructType([T.StructField("__bpid", T.IntegerType())]
+                                   + [T.StructField(f"__b_{f.name}", f.dataType) for f in key_fields]
+                                   + [T.StructField("__b_start", start_field.dataType)])
+    boundary = spark.createDataFrame(boundary_rows, boundary_schema)
+
+    w = Window.partitionBy("__pid", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in [start, *ties]])
+    local = tagged.withColumns({"__next": F.lead(F.col(start)).over(w), "__last": F.lead(F.lit(True)).over(w).isNull()})
+    joined = local.join(F.broadcast(boundary), local["__pid"] == boundary["__bpid"], "left")
+    same_key = None
+    for k in keys:
+        c = joined[k].eqNullSafe(joined[f"__b_{k}"])
+        same_key = c if same_key is None else same_key & c
+    next_start = F.when(~F.col("__last"), F.col("__next")).when(F.col("__bpid").isNotNull() & same_key, F.col("__b_start"))
+    out = joined.withColumn(end, F.when(F.col(start).isNotNull(), F.date_sub(next_start, 1)))
+    return out.select(*(df.columns if end in df.columns else [*df.columns, end]))
 
 
 def parse_int_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:

@@ -13,6 +13,22 @@ from strata.session import shared_dir
 _PARTITION_SHIFT = 33
 
 
+def stable_sort(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, list[int]]:
+    """Sort ``df`` globally and pin the result; return it with its rows per partition.
+
+    The rows are range-partitioned by ``order`` (Spark samples the
+    boundaries, so one key with many rows spreads over several partitions when
+    ``order`` has further columns) and checkpointed to the shared checkpoint
+    folder, so partition contents and ``spark_partition_id()`` stay fixed from
+    here on.  Only the per-partition row counts reach the driver.
+    """
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    counts = dict(ordered.groupBy(F.spark_partition_id().alias("pid")).count().collect())
+    n_parts = max(counts) + 1 if counts else 0
+    return ordered, [counts.get(p, 0) for p in range(n_parts)]
+
+
 def assign_surrogate_keys(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number rows 1..n without gaps in a global order, as column ``name`` (first).
 
@@ -28,15 +44,12 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[Column], name: str) ->
     ``order`` should end with enough columns to make the order total; rows
     that still tie are identical in every ordering column.
     """
-    shared_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered, counts = stable_sort(df, order)
     pid = F.spark_partition_id()
-    counts = dict(ordered.groupBy(pid.alias("pid")).count().collect())
-    n_parts = max(counts) + 1 if counts else 0
     offsets, running = [], 0
-    for p in range(n_parts):
+    for n in counts:
         offsets.append(running)
-        running += counts.get(p, 0)
+        running += n
     if not offsets:
         offsets = [0]
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)

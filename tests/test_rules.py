@@ -196,3 +196,23 @@ def test_sequence_gaps(spark, span, expected):
     from strata.operators.profile import sequence_gaps
     df = spark.createDataFrame([(1,), (2,), (2,), (4,), (None,)], "id bigint")
     assert [r[0] for r in sequence_gaps(df, "id", span).collect()] == expected
+
+
+def test_validity_dates_when_one_key_spans_many_partitions(spark):
+    from pyspark.sql import Window
+    # One key holds a third of the versions; start dates repeat, so ties decide.
+    df = spark.range(0, 3000, numPartitions=7).select(
+        F.col("id").alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 50).cast("string"))).alias("k"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.date_add(F.lit(date(2000, 1, 1)), (F.col("id") % 400).cast("int"))).alias("s"),
+        F.lit(None).cast("date").alias("e"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = derive_validity(df.repartition(5), ["k"], "s", "e", ties=["id"])
+        w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first())
+        want = df.withColumn("e", F.when(F.col("s").isNotNull(), F.date_sub(F.lead("s").over(w), 1)))
+        assert got.columns == df.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
