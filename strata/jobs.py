@@ -330,3 +330,11 @@ def customer_segments_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.yearly_product_performance(star_schema(spark, source_dir))
+
+
+def cumulative_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.cumulative_sales(star_schema(spark, source_dir))
+
+
+def product_cost_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.product_cost_bands(star_schema(spark, source_dir))

@@ -30,15 +30,16 @@ class Star:
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension: CRM customers with ERP birth date, gender and country.
 
-    Both ERP tables join on the customer number, so the first join's output is
-    already partitioned on that key and the second join shuffles only the
-    location side.  Repeated ERP numbers multiply rows, as in the sources; an
-    unmatched customer keeps NULLs.  CRM gender wins unless it is 'n/a'.
+    Each ERP table is broadcast when it provably fits the broadcast budget;
+    otherwise the joins shuffle on the customer number (the second join then
+    reuses the first one's partitioning).  Repeated ERP numbers multiply rows,
+    as in the sources; an unmatched customer keeps NULLs.  CRM gender wins
+    unless it is 'n/a'.
     """
     c = customers.select("cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date")
     d = demographics.select(F.col("cid").alias("demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("loc_cid"), "cntry")
-    joined = c.join(d, c.cst_key == d.demo_cid, "left").join(loc, c.cst_key == loc.loc_cid, "left")
+    joined = lookup_join(lookup_join(c, d, "cst_key", "demo_cid", "left", key_source=c), loc, "cst_key", "loc_cid", "left", key_source=c)
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

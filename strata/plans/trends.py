@@ -75,3 +75,38 @@ def yearly_product_performance(star: Star) -> DataFrame:
         diff_py.alias("diff_py"),
         F.when(diff_py > 0, "Increase").when(diff_py < 0, "Decrease").when(diff_py == 0, "No Change").alias("py_change"),
     ).orderBy(F.col("product_name").asc_nulls_first(), "order_year")
+
+
+def cumulative_sales(star: Star) -> DataFrame:
+    """Monthly sales with a running total and a moving average price, restarting each year.
+
+    The window runs over the monthly totals partitioned by year, so each task
+    holds at most twelve rows per year.
+    """
+    dated = star.fact_sales.where(F.col("order_date").isNotNull())
+    monthly = (dated.groupBy(F.trunc("order_date", "month").alias("order_month"))
+               .agg(F.sum("sales_amount").cast("long").alias("total_sales"), F.avg("price").alias("__avg_price")))
+    by_year = Window.partitionBy(F.year("order_month")).orderBy("order_month").rowsBetween(Window.unboundedPreceding, 0)
+    return (monthly.select(
+        "order_month",
+        "total_sales",
+        F.sum("total_sales").over(by_year).cast("long").alias("running_total_sales"),
+        F.round("__avg_price", 2).alias("avg_price"),
+        F.round(F.avg("__avg_price").over(by_year), 2).alias("moving_average_price"),
+    ).orderBy("order_month"))
+
+
+# Cost bands of current products: (exclusive upper bound, label); dearer is the last label.
+COST_BANDS: tuple[tuple[int, str], ...] = ((100, "Below 100"), (500, "100-500"), (1000, "500-1000"))
+TOP_COST_BAND = "Above 1000"
+
+
+def product_cost_bands(star: Star) -> DataFrame:
+    """Number of current products per cost band, largest first."""
+    cost = F.col("cost")
+    band = F.when(cost.isNull(), F.lit("n/a"))
+    for bound, label in COST_BANDS:
+        band = band.when(cost < bound, F.lit(label))
+    band = band.otherwise(F.lit(TOP_COST_BAND))
+    return (star.dim_products.groupBy(band.alias("cost_range")).agg(F.count("product_key").alias("total_products"))
+            .orderBy(F.col("total_products").desc(), "cost_range"))
