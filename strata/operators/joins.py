@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from strata.schemas import row_width_bound
+from pyspark.sql import types as T
 
 # Largest lookup side, in bytes, that is shipped whole to every executor.
 DEFAULT_BROADCAST_BUDGET = 64 * 1024 * 1024
@@ -20,17 +19,26 @@ def broadcast_budget(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame, budget: int | None = None) -> bool:
-    """True when ``df`` provably fits ``budget`` bytes.
-
-    The proof is the exact row count times an upper bound of the row width:
-    text in the warehouse is width-checked to 50 characters, every other column
-    is fixed-width.  The count is a cheap job on a checkpointed or small side;
-    once the rows exceed the budget even at minimum width, counting stops.
+    """True when ``df`` provably fits ``budget`` bytes once broadcast.
+
+    The size is measured, not estimated: one bounded job counts the rows and
+    sums the UTF-8 length of every text value, and each row is charged a
+    fixed width for its other columns and its header.  The job reads at most
+    as many rows as could fit the budget at minimum width (a ``limit``), so a
+    large side costs no more than a small one to reject.  Half the budget is
+    kept as headroom for the hash table built from the rows.
     """
     budget = broadcast_budget(df) if budget is None else budget
-    width = row_width_bound(df.schema)
-    max_rows = budget // width
-    return df.limit(max_rows + 1).count() <= max_rows
+    fixed = 16 + 8 * len(df.schema.fields)
+    max_rows = budget // fixed
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    measured = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.coalesce(F.sum(F.octet_length(F.col(f"`{c}`"))), F.lit(0)).alias(f"t{i}") for i, c in enumerate(texts)],
+    ).first()
+    rows = measured["rows"]
+    total = rows * fixed + sum(measured[f"t{i}"] for i in range(len(texts)))
+    return rows <= max_rows and 2 * total <= budget
 
 
 def salted_join(

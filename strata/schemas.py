@@ -119,18 +119,3 @@ GOLD_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-
-def row_width_bound(schema: T.StructType, text_width: int = TEXT_WIDTH) -> int:
-    """Upper bound, in bytes, of one row of ``schema`` once text is width-checked.
-
-    Text holds at most ``text_width`` characters of at most four UTF-8 bytes;
-    every other column here is a fixed-width number, date or timestamp.  Used to
-    prove that a side of a join is small enough to broadcast.
-    """
-    total = 0
-    for field in schema.fields:
-        if isinstance(field.dataType, T.StringType):
-            total += 4 * text_width + 8
-        else:
-            total += 8
-    return total + 16

@@ -98,3 +98,13 @@ def test_salted_path_gives_same_star_results(spark, odd_dir):
     assert sorted(map(tuple, salted_run[0]), key=repr) == sorted(map(tuple, broadcast_run[0]), key=repr)
     assert sorted(map(tuple, salted_run[1]), key=repr) == sorted(map(tuple, broadcast_run[1]), key=repr)
     assert salted_run[2] == broadcast_run[2]
+
+
+def test_broadcast_proof_measures_text_and_rows(spark):
+    from pyspark.sql import functions as F
+    from strata.operators.joins import fits_broadcast
+    df = spark.range(0, 1000).select(F.col("id"), F.repeat(F.lit("é"), 100).alias("t"))
+    # 1000 rows x (32 fixed + 200 text bytes) = 232,000 bytes; half the budget is headroom.
+    assert fits_broadcast(df, budget=500_000)
+    assert not fits_broadcast(df, budget=400_000)
+    assert not fits_broadcast(spark.range(0, 10**9), budget=1_000_000)
