@@ -179,6 +179,7 @@ def test_product_report_mean_of_line_ratios(spark):
 
 
 def test_customer_report_orphan_row(spark):
+    # A made-up customer for the test.
     customers = [(1, 11000, "AW00011000", "Ana", "Lee", "France", "Single", "Female", date(1990, 5, 5), date(2020, 1, 1))]
     fact = [
         _line("SO1", 1, 1, date(2024, 1, 15), 100),
