@@ -71,10 +71,24 @@ class Warehouse:
         seen = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(seen.get["rows"])
+        self._point(layer, name, path, df.schema)
+        return rows
+
+    def _point(self, layer: str, name: str, path: str, schema) -> None:
+        """Point the catalog entry at a freshly written version folder.
+
+        With an unchanged schema the entry is repointed in place, so readers
+        never find the name missing; otherwise it is recreated.
+        """
         target = self.qualified(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+        if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
+            current = [(f.name, f.dataType) for f in self.spark.table(target).schema.fields]
+            if current == [(f.name, f.dataType) for f in schema.fields]:
+                self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
+                self.spark.sql(f"REFRESH TABLE {target}")
+                return
+            self.spark.sql(f"DROP TABLE {target}")
         self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
-        return rows
 
 
 def audit_row(layer: str, table: str, rows_read: int | None, rows_written: int | None, started: float,

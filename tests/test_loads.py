@@ -54,9 +54,12 @@ def test_bronze_equals_source_tables(spark, odd_dir, loaded):
 def test_rerun_gives_same_tables(spark, loaded):
     extracts, warehouse, _ = loaded
     before = {t: warehouse.table(BRONZE, t).count() for t in SOURCE_TABLES}
+    files_before = set(warehouse.table(BRONZE, "crm_sales_details").inputFiles())
     again = Warehouse(spark, warehouse.root, namespace=warehouse.namespace)
     loads.load_bronze(spark, extracts, again)
     assert {t: again.table(BRONZE, t).count() for t in SOURCE_TABLES} == before
+    # The name now reads the new version only.
+    assert not files_before & set(again.table(BRONZE, "crm_sales_details").inputFiles())
 
 
 def test_silver_and_gold_counts(spark, loaded):
