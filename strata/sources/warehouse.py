@@ -56,9 +56,13 @@ class Warehouse:
         return self.spark.table(self.qualified(layer, name))
 
     def tables(self, layer: str) -> list[tuple[str, str]]:
-        """(name, 'table' or 'view') of every object in a layer, sorted by name."""
+        """(name, 'table' or 'view') of every object in a layer, sorted by name.
+
+        The catalog also lists the session's temporary views under every
+        database; they belong to no layer and are left out.
+        """
         found = self.spark.catalog.listTables(self.database(layer))
-        return sorted((t.name, "view" if t.tableType in ("VIEW", "TEMPORARY") else "table") for t in found)
+        return sorted((t.name, "view" if t.tableType == "VIEW" else "table") for t in found if not t.isTemporary)
 
     def full_refresh(self, layer: str, name: str, df: DataFrame) -> int:
         """Replace all rows of ``layer.name`` with ``df``; return the rows written.
