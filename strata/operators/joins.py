@@ -21,24 +21,21 @@ def broadcast_budget(df: DataFrame) -> int:
 def fits_broadcast(df: DataFrame, budget: int | None = None) -> bool:
     """True when ``df`` provably fits ``budget`` bytes once broadcast.
 
-    The size is measured, not estimated: one bounded job counts the rows and
+    The size is measured, not estimated: one aggregate counts the rows and
     sums the UTF-8 length of every text value, and each row is charged a
-    fixed width for its other columns and its header.  The job reads at most
-    as many rows as could fit the budget at minimum width (a ``limit``), so a
-    large side costs no more than a small one to reject.  Half the budget is
-    kept as headroom for the hash table built from the rows.
+    fixed width for its other columns and its header.  The aggregate runs as
+    partial aggregates on every task, so no rows move to measure the side.
+    Half the budget is kept as headroom for the hash table built from the rows.
     """
     budget = broadcast_budget(df) if budget is None else budget
     fixed = 16 + 8 * len(df.schema.fields)
-    max_rows = budget // fixed
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    measured = df.limit(max_rows + 1).agg(
+    measured = df.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.coalesce(F.sum(F.octet_length(F.col(f"`{c}`"))), F.lit(0)).alias(f"t{i}") for i, c in enumerate(texts)],
     ).first()
-    rows = measured["rows"]
-    total = rows * fixed + sum(measured[f"t{i}"] for i in range(len(texts)))
-    return rows <= max_rows and 2 * total <= budget
+    total = measured["rows"] * fixed + sum(measured[f"t{i}"] for i in range(len(texts)))
+    return 2 * total <= budget
 
 
 def salted_join(
