@@ -302,6 +302,16 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, run_dir(spark, "warehouse"))
 
 
+def load_bronze(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Bronze load of the CSV extracts below ``extract_dir``; returns the audit rows."""
+    return loads.load_bronze(spark, extract_dir, new_warehouse(spark))
+
+
+def refresh_warehouse(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Bronze, silver and gold from the CSV extracts below ``extract_dir``; returns table row counts."""
+    return loads.refresh_warehouse(spark, extract_dir, new_warehouse(spark), AS_OF)
+
+
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver load with the raw tables as the bronze layer; returns the audit rows."""
     return loads.load_silver(read_raw_tables(spark, source_dir), new_warehouse(spark), AS_OF)

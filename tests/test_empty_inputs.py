@@ -11,7 +11,7 @@ from strata.schemas import BRONZE_SCHEMAS
 
 _JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
          and getattr(getattr(jobs, n), "__module__", "") == "strata.jobs"
-         and n not in {"silver_tables", "star_schema", "new_warehouse"}]
+         and n not in {"silver_tables", "star_schema", "new_warehouse", "load_bronze", "refresh_warehouse"}]
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from strata import jobs
 
 _NAMES = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
           and getattr(getattr(jobs, n), "__module__", "") == "strata.jobs"
-          and n not in {"silver_tables", "star_schema", "new_warehouse", "load_silver", "publish_gold"}]
+          and n not in {"silver_tables", "star_schema", "new_warehouse", "load_silver", "publish_gold", "load_bronze", "refresh_warehouse"}]
 
 
 def _plan(df) -> str:
