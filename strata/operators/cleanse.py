@@ -115,11 +115,9 @@ def derive_validity(df: DataFrame, keys: Sequence[str], start: str, end: str, ti
     """
     spark = df.sparkSession
     order_cols = [*keys, start, *ties]
-    ordered, counts = stable_sort(df, [F.col(c).asc_nulls_first() for c in order_cols])
+    ordered, counts, firsts = stable_sort(df, [F.col(c).asc_nulls_first() for c in order_cols], first_of=order_cols)
     tagged = ordered.withColumn("__pid", F.spark_partition_id())
 
-    firsts = {r["__pid"]: r["__first"] for r in
-              tagged.groupBy("__pid").agg(F.min(F.struct(*[F.col(c) for c in order_cols])).alias("__first")).collect()}
     boundary_rows = []
     following = None
     for p in range(len(counts) - 1, -1, -1):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from strata.session import shared_dir
@@ -13,20 +13,35 @@ from strata.session import shared_dir
 _PARTITION_SHIFT = 33
 
 
-def stable_sort(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, list[int]]:
-    """Sort ``df`` globally and pin the result; return it with its rows per partition.
+def stable_sort(
+    df: DataFrame, order: Sequence[Column], first_of: Sequence[str] = ()
+) -> tuple[DataFrame, list[int], dict[int, Row]]:
+    """Sort ``df`` globally and pin the result.
+
+    Returns the sorted DataFrame, its rows per partition and, when
+    ``first_of`` names columns, each non-empty partition's first row of those
+    columns (the columns must be the ascending, NULLs-first sort columns).
 
     The rows are range-partitioned by ``order`` (Spark samples the
     boundaries, so one key with many rows spreads over several partitions when
     ``order`` has further columns) and checkpointed to the shared checkpoint
     folder, so partition contents and ``spark_partition_id()`` stay fixed from
-    here on.  Only the per-partition row counts reach the driver.
+    here on.  One small aggregate per partition reaches the driver.
     """
     shared_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
-    counts = dict(ordered.groupBy(F.spark_partition_id().alias("pid")).count().collect())
-    n_parts = max(counts) + 1 if counts else 0
-    return ordered, [counts.get(p, 0) for p in range(n_parts)]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if first_of:
+        aggs.append(F.min(F.struct(*[F.col(c) for c in first_of])).alias("first"))
+    stats = ordered.groupBy(F.spark_partition_id().alias("pid")).agg(*aggs).collect()
+    n_parts = max(r["pid"] for r in stats) + 1 if stats else 0
+    counts = [0] * n_parts
+    firsts: dict[int, Row] = {}
+    for r in stats:
+        counts[r["pid"]] = r["n"]
+        if first_of:
+            firsts[r["pid"]] = r["first"]
+    return ordered, counts, firsts
 
 
 def assign_surrogate_keys(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -44,7 +59,7 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[Column], name: str) ->
     ``order`` should end with enough columns to make the order total; rows
     that still tie are identical in every ordering column.
     """
-    ordered, counts = stable_sort(df, order)
+    ordered, counts, _ = stable_sort(df, order)
     pid = F.spark_partition_id()
     offsets, running = [], 0
     for n in counts:
