@@ -45,252 +45,312 @@ def star_schema(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> La
 # Silver tables.
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM customers cleaned: one row per id, newest version, names and codes decoded."""
     return _silver_customers(raw_table(spark, source_dir, CUSTOMERS))
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions cleaned: key split into category and number, cost defaulted, end dates rebuilt."""
     return _silver_products(raw_table(spark, source_dir, PRODUCTS))
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines cleaned: integer dates parsed, sales and price repaired; no line dropped."""
     return _silver_sales(raw_table(spark, source_dir, SALES))
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographics cleaned: customer number conformed, future births nulled, gender normalized."""
     return _silver_demographics(raw_table(spark, source_dir, DEMOGRAPHICS), AS_OF)
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP locations cleaned: hyphens removed from the customer number, country aliases resolved."""
     return _silver_locations(raw_table(spark, source_dir, LOCATIONS))
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP categories cleaned: id written with hyphens, text trimmed."""
     return _silver_categories(raw_table(spark, source_dir, CATEGORIES))
 
 
 # Star schema.
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with its gap-free surrogate key."""
     return star_schema(spark, source_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension (current versions) with its gap-free surrogate key."""
     return star_schema(spark, source_dir).dim_products
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact with customer and product surrogate keys."""
     return star_schema(spark, source_dir).fact_sales
 
 
 # Exploration.
 
 def distinct_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which customer countries occur."""
     return explore.distinct_countries(star_schema(spark, source_dir))
 
 
 def distinct_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which product categories occur."""
     return explore.distinct_categories(star_schema(spark, source_dir))
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category, subcategory and product name combinations, sorted."""
     return explore.product_hierarchy(star_schema(spark, source_dir))
 
 
 def oldest_youngest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers on the earliest and on the latest birth date, with their age."""
     return explore.oldest_youngest_customers(star_schema(spark, source_dir), AS_OF)
 
 
 def customer_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Span of customer creation dates in months."""
     return explore.customer_date_range(star_schema(spark, source_dir))
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Span of order dates in years."""
     return explore.order_date_range(star_schema(spark, source_dir))
 
 
 def key_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven headline numbers of the business."""
     return explore.key_metrics(star_schema(spark, source_dir))
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per country, largest first."""
     return explore.customers_by_country(star_schema(spark, source_dir))
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per gender, largest first."""
     return explore.customers_by_gender(star_schema(spark, source_dir))
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per category, largest first."""
     return explore.products_by_category(star_schema(spark, source_dir))
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average product cost per category, largest first."""
     return explore.avg_cost_by_category(star_schema(spark, source_dir))
 
 
 def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per category, largest first."""
     return explore.sales_by_category(star_schema(spark, source_dir))
 
 
 def sales_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per customer, largest first."""
     return explore.sales_by_customer(star_schema(spark, source_dir))
 
 
 def units_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per customer country, largest first."""
     return explore.units_by_country(star_schema(spark, source_dir))
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best-selling product names."""
     return explore.top_products(star_schema(spark, source_dir))
 
 
 def ranked_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names ranked by revenue, ranks one to five, ties shared."""
     return explore.ranked_products(star_schema(spark, source_dir))
 
 
 def bottom_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five worst-selling product names among those sold."""
     return explore.bottom_products(star_schema(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the most revenue."""
     return explore.top_customers(star_schema(spark, source_dir))
 
 
 def least_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three buying customers with the fewest orders."""
     return explore.least_active_customers(star_schema(spark, source_dir))
 
 
 # Reports.
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer KPI report: orders, revenue, recency, lifespan, age band and spending segment."""
     return reports.report_customers(star_schema(spark, source_dir), AS_OF)
 
 
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product KPI report: orders, revenue, customers, recency, lifespan and performance tier."""
     return reports.report_products(star_schema(spark, source_dir), AS_OF)
 
 
 # Data quality of the raw extracts.
 
 def preview_with_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First customer rows with the table's total row count."""
     return quality.preview_with_total(read_raw_tables(spark, source_dir))
 
 
 def conditional_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of order lines and demographics under simple conditions."""
     return quality.conditional_counts(read_raw_tables(spark, source_dir))
 
 
 def completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of non-null values per column of every extract."""
     return quality.completeness(read_raw_tables(spark, source_dir))
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values on more than one row, in the extracts and the dimensions."""
     return quality.duplicate_keys(read_raw_tables(spark, source_dir), star_schema(spark, source_dir))
 
 
 def key_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-null and distinct counts of join keys."""
     return quality.key_cardinality(read_raw_tables(spark, source_dir))
 
 
 def row_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total and distinct rows per extract."""
     return quality.row_uniqueness(read_raw_tables(spark, source_dir))
 
 
 def sequence_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids missing from the expected sequence."""
     return quality.sequence_gaps(read_raw_tables(spark, source_dir))
 
 
 def formatted_key_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected customer numbers that no customer carries."""
     return quality.formatted_key_gaps(read_raw_tables(spark, source_dir))
 
 
 def pattern_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose names contain a digit."""
     return quality.pattern_violations(read_raw_tables(spark, source_dir))
 
 
 def untrimmed_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names with leading or trailing spaces."""
     return quality.untrimmed_values(read_raw_tables(spark, source_dir))
 
 
 def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marital status and gender codes outside their allowed sets."""
     return quality.domain_violations(read_raw_tables(spark, source_dir))
 
 
 def prefix_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order and customer numbers without an allowed prefix."""
     return quality.prefix_violations(read_raw_tables(spark, source_dir))
 
 
 def null_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows without an id."""
     return quality.null_rows(read_raw_tables(spark, source_dir))
 
 
 def range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with a non-positive amount, quantity or price."""
     return quality.range_violations(read_raw_tables(spark, source_dir))
 
 
 def date_validity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parseable integer dates per order-line date column."""
     return quality.date_validity_counts(read_raw_tables(spark, source_dir))
 
 
 def unparseable_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with a date that cannot be read."""
     return quality.unparseable_dates(read_raw_tables(spark, source_dir))
 
 
 def chronology_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose order, ship and due dates are out of order."""
     return quality.chronology_violations(read_raw_tables(spark, source_dir))
 
 
 def version_chronology_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions that end before they start."""
     return quality.version_chronology_violations(read_raw_tables(spark, source_dir))
 
 
 def mismatch_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose sales disagree with quantity times price, or with price."""
     return quality.mismatch_rows(read_raw_tables(spark, source_dir))
 
 
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Min, mean, median, standard deviation and max of cost and quantity."""
     return quality.numeric_profile(read_raw_tables(spark, source_dir))
 
 
 def approx_numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same profile of cost, sales and price with a sketch-based median."""
     return quality.approx_numeric_profile(read_raw_tables(spark, source_dir))
 
 
 def extreme_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lowest and highest dates of three date columns, to expose outliers."""
     return quality.extreme_values(read_raw_tables(spark, source_dir))
 
 
 def value_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts per value of the coded columns."""
     return quality.value_frequencies(read_raw_tables(spark, source_dir))
 
 
 def grouped_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-name counts within each product line."""
     return quality.grouped_frequencies(read_raw_tables(spark, source_dir))
 
 
 def key_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key counts by shape, with an example each."""
     return quality.key_format_profile(read_raw_tables(spark, source_dir))
 
 
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every check of every extract as rows checked and violations."""
     return quality.quality_scorecard(read_raw_tables(spark, source_dir), AS_OF)
 
 
 # Data quality of the star.
 
 def join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business keys that multiply in the dimension lookups."""
     return quality.join_fanout(silver_tables(spark, source_dir))
 
 
 def source_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How CRM and ERP genders combine into the resolved gender."""
     return quality.source_agreement(silver_tables(spark, source_dir))
 
 
 def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows missing a customer or a product."""
     return quality.orphan_facts(star_schema(spark, source_dir))
 
 
 def gold_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star-schema checks as violation counts."""
     return quality.gold_integrity_checks(star_schema(spark, source_dir))
 
 
@@ -327,24 +387,30 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 # Trends and shares.
 
 def sales_trend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, buying customers and units per month."""
     return trends.sales_trend_by_month(star_schema(spark, source_dir))
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of revenue."""
     return trends.category_share(star_schema(spark, source_dir))
 
 
 def customer_segments_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per spending segment."""
     return trends.customer_segments_summary(star_schema(spark, source_dir), AS_OF)
 
 
 def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's yearly revenue against its average year and previous year."""
     return trends.yearly_product_performance(star_schema(spark, source_dir))
 
 
 def cumulative_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with running totals and moving average price per year."""
     return trends.cumulative_sales(star_schema(spark, source_dir))
 
 
 def product_cost_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per cost band."""
     return trends.product_cost_bands(star_schema(spark, source_dir))

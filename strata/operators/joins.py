@@ -65,7 +65,8 @@ def salted_join(
     the base table before earlier joins; only that column is read.
     """
     spark = left.sparkSession
-    tasks = target_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    tasks = target_tasks or (int(configured) if configured.isdigit() else 200)
     source = (key_source if key_source is not None else left).select(F.col(left_key).alias("__hot_key"))
     counts = source.groupBy("__hot_key").agg(F.count(F.lit(1)).alias("__n"))
     total = counts.agg(F.sum("__n")).scalar()

@@ -65,11 +65,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def preview_with_total(raw: RawTables, n: int = 10) -> DataFrame:
+    """First customer rows with the table's total row count."""
     df = raw.customers
     return profile.preview_with_total(df, n, [F.col(c).asc_nulls_first() for c in df.columns])
 
 
 def conditional_counts(raw: RawTables) -> DataFrame:
+    """Row counts of order lines and demographics under simple conditions."""
     gen = F.col("gen")
     return _union([
         profile.condition_counts(raw.sales, SALES, {"all": F.lit(True), "quantity_above_1": F.col("sls_quantity") > 1}),
@@ -82,10 +84,12 @@ def conditional_counts(raw: RawTables) -> DataFrame:
 
 
 def completeness(raw: RawTables) -> DataFrame:
+    """Share of non-null values per column of every extract."""
     return _union([profile.completeness(df, name) for name, df in raw.by_name().items()])
 
 
 def duplicate_keys(raw: RawTables, star: Star) -> DataFrame:
+    """Key values on more than one row, in the extracts and the dimensions."""
     tables = raw.by_name()
     parts = [profile.duplicate_keys(tables[t], t, k) for t, k in KEYS.items()]
     parts.append(profile.duplicate_keys(star.dim_customers, "dim_customers", "customer_key", count_nulls=True))
@@ -94,6 +98,7 @@ def duplicate_keys(raw: RawTables, star: Star) -> DataFrame:
 
 
 def key_cardinality(raw: RawTables) -> DataFrame:
+    """Non-null and distinct counts of join keys."""
     return _union([
         profile.key_cardinality(raw.sales, SALES, ["sls_ord_num", "sls_prd_key", "sls_cust_id"]),
         profile.key_cardinality(raw.demographics, DEMOGRAPHICS, ["cid"]),
@@ -102,22 +107,27 @@ def key_cardinality(raw: RawTables) -> DataFrame:
 
 
 def row_uniqueness(raw: RawTables) -> DataFrame:
+    """Total and distinct rows per extract."""
     return _union([profile.row_uniqueness(df, name) for name, df in raw.by_name().items()])
 
 
 def sequence_gaps(raw: RawTables) -> DataFrame:
+    """Customer ids missing from the expected sequence."""
     return profile.sequence_gaps(raw.customers, "cst_id")
 
 
 def formatted_key_gaps(raw: RawTables) -> DataFrame:
+    """Expected customer numbers that no customer carries."""
     return profile.formatted_key_gaps(raw.customers, "cst_id", "cst_key", "AW", 8)
 
 
 def pattern_violations(raw: RawTables) -> DataFrame:
+    """Customers whose names contain a digit."""
     return profile.pattern_violations(raw.customers, NAME_COLUMNS, "[0-9]")
 
 
 def untrimmed_values(raw: RawTables) -> DataFrame:
+    """Names with leading or trailing spaces."""
     return _union([
         profile.untrimmed_values(raw.customers, CUSTOMERS, NAME_COLUMNS),
         profile.untrimmed_values(raw.products, PRODUCTS, ["prd_nm"]),
@@ -125,27 +135,33 @@ def untrimmed_values(raw: RawTables) -> DataFrame:
 
 
 def domain_violations(raw: RawTables) -> DataFrame:
+    """Marital status and gender codes outside their allowed sets."""
     return profile.domain_violations(raw.customers, ALLOWED_CODES)
 
 
 def prefix_violations(raw: RawTables) -> DataFrame:
+    """Order and customer numbers without an allowed prefix."""
     tables = raw.by_name()
     return _union([profile.prefix_violations(tables[t], t, c, p) for (t, c), p in ALLOWED_PREFIXES.items()])
 
 
 def null_rows(raw: RawTables) -> DataFrame:
+    """Customer rows without an id."""
     return profile.null_rows(raw.customers, "cst_id")
 
 
 def range_violations(raw: RawTables) -> DataFrame:
+    """Order lines with a non-positive amount, quantity or price."""
     return profile.range_violations(raw.sales, AMOUNT_COLUMNS)
 
 
 def date_validity_counts(raw: RawTables) -> DataFrame:
+    """Parseable integer dates per order-line date column."""
     return profile.date_validity_counts(raw.sales, SALES_DATES)
 
 
 def unparseable_dates(raw: RawTables) -> DataFrame:
+    """Order lines with a date that cannot be read."""
     parsed = raw.sales.select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt",
         parse_yyyymmdd("sls_order_dt").alias("order_date"),
@@ -156,10 +172,12 @@ def unparseable_dates(raw: RawTables) -> DataFrame:
 
 
 def chronology_violations(raw: RawTables) -> DataFrame:
+    """Order lines whose order, ship and due dates are out of order."""
     return profile.chronology_violations(raw.sales, SALES_DATES)
 
 
 def version_chronology_violations(raw: RawTables) -> DataFrame:
+    """Product versions that end before they start."""
     return profile.chronology_violations(raw.products, ["prd_start_dt", "prd_end_dt"])
 
 
@@ -169,10 +187,12 @@ def _sales_rules() -> dict[str, tuple[Column, Column]]:
 
 
 def mismatch_rows(raw: RawTables) -> DataFrame:
+    """Order lines whose sales disagree with quantity times price, or with price."""
     return profile.mismatch_rows(raw.sales, _sales_rules())
 
 
 def numeric_profile(raw: RawTables) -> DataFrame:
+    """Min, mean, median, standard deviation and max of cost and quantity."""
     return _union([
         profile.numeric_profile(raw.products, PRODUCTS, "prd_cost", mean="exact", median="exact"),
         profile.numeric_profile(raw.sales, SALES, "sls_quantity", mean="truncated", median=None),
@@ -180,6 +200,7 @@ def numeric_profile(raw: RawTables) -> DataFrame:
 
 
 def approx_numeric_profile(raw: RawTables) -> DataFrame:
+    """The same profile of cost, sales and price with a sketch-based median."""
     return _union([
         profile.numeric_profile(raw.products, PRODUCTS, "prd_cost", median="approx"),
         profile.numeric_profile(raw.sales, SALES, "sls_sales", median="approx"),
@@ -188,20 +209,24 @@ def approx_numeric_profile(raw: RawTables) -> DataFrame:
 
 
 def extreme_values(raw: RawTables, n: int = 5) -> DataFrame:
+    """Lowest and highest dates of three date columns, to expose outliers."""
     tables = raw.by_name()
     return _union([profile.extreme_values(tables[t], t, c, n) for t, c in EXTREME_DATES])
 
 
 def value_frequencies(raw: RawTables) -> DataFrame:
+    """Row counts per value of the coded columns."""
     tables = raw.by_name()
     return _union([profile.value_frequencies(tables[t], t, cols) for t, cols in CODED_COLUMNS.items()])
 
 
 def grouped_frequencies(raw: RawTables) -> DataFrame:
+    """Product-name counts within each product line."""
     return profile.grouped_frequencies(raw.products, "prd_line", "prd_nm", PRODUCT_LINES, "product_line")
 
 
 def key_format_profile(raw: RawTables) -> DataFrame:
+    """Key counts by shape, with an example each."""
     tables = raw.by_name()
     return _union([profile.key_format_profile(tables[t], t, cols) for t, cols in KEY_COLUMNS.items()])
 
