@@ -38,8 +38,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    ctx = _context(spark)
+    master = ctx.master if ctx is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,9 +60,10 @@ def shared_dir(spark: SparkSession) -> str:
     task runs in this process, is an unset value replaced by a fresh temporary
     folder.
     """
+    ctx = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    if not configured and ctx is not None:
+        configured = ctx.getCheckpointDir()
     if not configured:
         if not _is_local(spark):
             raise RuntimeError(
@@ -61,8 +72,8 @@ def shared_dir(spark: SparkSession) -> str:
             )
         configured = tempfile.mkdtemp(prefix="strata-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if ctx is not None and not ctx.getCheckpointDir():
+        ctx.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
