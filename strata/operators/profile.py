@@ -20,13 +20,14 @@ def _lit_str(v: str) -> Column:
     return F.lit(v).cast("string")
 
 
-def preview_with_total(df: DataFrame, n: int, order: Sequence[Column], total_name: str = "total_rows") -> DataFrame:
-    """The first ``n`` rows in ``order``, each carrying the whole table's row count.
+def preview_with_total(df: DataFrame, n: int | None, order: Sequence[Column], total_name: str = "total_rows") -> DataFrame:
+    """The first ``n`` rows in ``order`` (all rows when ``n`` is None), each with the table's row count.
 
     The count is a scalar subquery, so no join is needed.
     """
     total = df.agg(F.count(F.lit(1))).scalar()
-    return df.orderBy(*order).limit(n).withColumn(total_name, total)
+    ordered = df.orderBy(*order)
+    return (ordered if n is None else ordered.limit(n)).withColumn(total_name, total)
 
 
 def condition_counts(df: DataFrame, table: str, conditions: Mapping[str, Column]) -> DataFrame:

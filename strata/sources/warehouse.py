@@ -108,6 +108,11 @@ def audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
+def audit_log(warehouse: Warehouse) -> DataFrame:
+    """Every recorded load of this warehouse: audit rows with their run id."""
+    return warehouse.spark.read.parquet(f"{warehouse.root.rstrip('/')}/_audit/load_runs")
+
+
 def record_audit(warehouse: Warehouse, audit: DataFrame) -> None:
     """Append a load's audit records to the warehouse's audit log (never rewritten)."""
     audit.withColumn("run_id", F.lit(warehouse.run_id)).write.mode("append").parquet(

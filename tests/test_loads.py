@@ -89,7 +89,8 @@ def test_malformed_extract_is_recorded_and_raised(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), namespace="bad_")
     with pytest.raises(loads.LoadError):
         loads.load_bronze(spark, root, warehouse)
-    log = {r.table_name: r for r in spark.read.parquet(f"{warehouse.root}/_audit/load_runs").collect()}
+    from strata.sources.warehouse import audit_log
+    log = {r.table_name: r for r in audit_log(warehouse).collect()}
     assert set(log) == set(SOURCE_TABLES)
     assert log["crm_cust_info"].status == "failed" and log["crm_cust_info"].error
     assert log["crm_cust_info"].rows_written is None

@@ -217,3 +217,11 @@ def test_validity_dates_when_one_key_spans_many_partitions(spark):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_preview_all_rows_with_total(spark):
+    from strata.operators.profile import preview_with_total
+    df = spark.createDataFrame([(3,), (1,), (None,), (2,)], "v int")
+    rows = preview_with_total(df, None, [F.col("v").asc_nulls_first()]).collect()
+    assert [tuple(r) for r in rows] == [(None, 4), (1, 4), (2, 4), (3, 4)]
+    assert [tuple(r) for r in preview_with_total(df, 2, [F.col("v").desc()]).collect()] == [(3, 4), (2, 4)]
