@@ -108,3 +108,14 @@ def test_broadcast_proof_measures_text_and_rows(spark):
     assert fits_broadcast(df, budget=500_000)
     assert not fits_broadcast(df, budget=400_000)
     assert not fits_broadcast(spark.range(0, 10**9), budget=1_000_000)
+
+
+@pytest.mark.parametrize("name", ["report_customers", "report_products", "sales_by_category", "top_customers"])
+def test_fact_is_aggregated_before_attributes_join(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    lines = plan.splitlines()
+    # The join that attaches attributes matches on the renamed dimension key.
+    join_at = next(i for i, line in enumerate(lines) if "Join" in line and "__" in line and "key" in line)
+    scan_at = next(i for i, line in enumerate(lines) if "crm_sales_details" in line)
+    assert join_at < scan_at
+    assert any("HashAggregate" in line for line in lines[join_at + 1:scan_at]), "fact joined before aggregation"
