@@ -322,7 +322,7 @@ def _checks_of(df: DataFrame, table: str, checks: list[tuple[str, str, Column]])
 
 
 def _uniqueness(df: DataFrame, table: str, key: str | None) -> DataFrame:
-    rows = df.agg(F.count(F.lit(1)).cast("long").alias("rows_checked"))
+    """Duplicate whole rows, and rows whose key repeats, with the table's row count."""
     distinct = profile.row_uniqueness(df, table)
     dup_rows = distinct.select(F.lit(table).alias("table_name"), F.lit("uniqueness").alias("dimension"),
                                F.lit("duplicate_rows").alias("check_name"), F.col("total_rows").alias("rows_checked"),
@@ -331,9 +331,9 @@ def _uniqueness(df: DataFrame, table: str, key: str | None) -> DataFrame:
         return dup_rows
     repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")))
-    dup_key = rows.select(F.lit(table).alias("table_name"), F.lit("uniqueness").alias("dimension"),
-                          F.lit("duplicate_key").alias("check_name"), "rows_checked",
-                          repeated.select("violations").scalar().alias("violations"))
+    dup_key = distinct.select(F.lit(table).alias("table_name"), F.lit("uniqueness").alias("dimension"),
+                              F.lit("duplicate_key").alias("check_name"), F.col("total_rows").alias("rows_checked"),
+                              repeated.select("violations").scalar().alias("violations"))
     return dup_rows.unionByName(dup_key)
 
 
