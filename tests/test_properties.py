@@ -7,7 +7,6 @@ from datetime import date, timedelta
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from strata.functions import capitalize_first, month_diff, parse_yyyymmdd
 from strata.operators.cleanse import reconcile_amounts
