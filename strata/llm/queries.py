@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, quality, secret_scan, token_files, toxicity
+from strata.llm import bpe, near_duplicates, quality, secret_scan, substring_dedup, token_files, toxicity
 from strata.session import run_dir
 
 # Ends every document in the token files.
@@ -83,3 +83,14 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     return (token_files.read_token_files(spark.read.parquet(path))
             .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                     F.crc32("ids").alias("ids_crc32")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of each document, by pairs of words."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
+
+
+def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that earlier documents repeat, and a digest of what is left."""
+    return (substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))

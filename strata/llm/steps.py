@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.operators.joins import fits_broadcast
+from strata.operators.joins import broadcast_budget, fits_broadcast
 from strata.session import run_dir
 
 
@@ -22,9 +23,20 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _fits(df: DataFrame) -> bool:
+    """True when ``df``, elements of array columns included, provably fits the session's broadcast budget."""
+    budget = broadcast_budget(df)
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.ArrayType):
+            width = 16 + 8 * len(getattr(f.dataType.elementType, "fields", [0]))
+            # Twice, as the check of the other columns keeps the same headroom.
+            budget -= 2 * width * (df.agg(F.sum(F.size(f.name))).first()[0] or 0)
+    return budget > 0 and fits_broadcast(df, budget)
+
+
 def join_small(left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str = "inner") -> DataFrame:
     """Join that broadcasts ``right`` if its measured size allows it, and shuffles otherwise.
 
     ``right`` is read twice, so pass a saved table.
     """
-    return left.join(F.broadcast(right) if fits_broadcast(right) else right, on, how)
+    return left.join(F.broadcast(right) if _fits(right) else right, on, how)
