@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, near_duplicates, quality, secret_scan, substring_dedup, token_files, toxicity
+from strata.llm import bpe, decontamination, line_dedup, near_duplicates, quality, secret_scan, substring_dedup, token_files, toxicity
 from strata.session import run_dir
 
 # Ends every document in the token files.
@@ -94,3 +94,13 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
     """Words of each document that earlier documents repeat, and a digest of what is left."""
     return (substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without runs of lines that earlier documents have."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "n_removed_lines", "text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return decontamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
