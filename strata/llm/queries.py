@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontamination, line_dedup, near_duplicates, quality, secret_scan, substring_dedup, token_files, toxicity
+from strata.llm import bpe, decontamination, line_dedup, near_duplicates, personal_data, quality, secret_scan, substring_dedup, token_files, toxicity
 from strata.session import run_dir
 
 # Ends every document in the token files.
@@ -54,15 +54,19 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids and the bytes decoded from them, as counts and digests."""
+    return encoded(_table(spark, folder, "documents"))
+
+
+def encoded(docs: DataFrame) -> DataFrame:
+    """Token ids of each document (packed, see ``bpe``), their number, and digests of the ids and of the decoded bytes."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return (_table(spark, folder, "documents")
-            .select("doc_id", bpe.token_ids(F.col("text"), ranks).alias("ids"))
+    return (docs.select("doc_id", bpe.token_ids(F.col("text"), ranks).alias("ids"))
             .select("doc_id", "ids", bpe.decoded_bytes(F.col("ids"), ranks).alias("decoded"))
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids"))
 
 
-def _held_out(doc_id: Column) -> Column:
+def held_out(doc_id: Column) -> Column:
     """A third of the documents, by id, that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
@@ -70,8 +74,8 @@ def _held_out(doc_id: Column) -> Column:
 def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, by a model fitted on the labels that are not held out."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    model = toxicity.fit(docs, labels.where(~_held_out(F.col("doc_id"))))
-    return (docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("t"))
+    model = toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("t"))
             .select("doc_id", "held_out", "t.score", (F.col("t.score") >= TOXIC_FROM).cast("int").alias("predicted"),
                     F.size("t.passages").alias("n_passages")))
 
@@ -104,3 +108,12 @@ def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts per format, and all spans."""
+    spans = F.col("spans")
+    known = F.filter(spans, lambda s: s["kind"] != "context")
+    return (personal_data.personal_data(_table(spark, folder, "documents"))
+            .select("doc_id", *[_count(spans, k).alias(f"n_{k}") for k in personal_data.KINDS],
+                    F.sha2(_joined(known), 256).alias("base_sha256"), _joined(spans).alias("spans")))
