@@ -35,7 +35,7 @@ PREFIXES = (3, 4, 5, 6)
 # A form tells something only if its log-odds lie this many standard errors from 0.
 MIN_CERTAINTY = 3.5
 # Weight of the prior, in texts: what a word counts as seen at the labels' overall rate.
-PRIOR = 3.0
+PRIOR = 5.0
 # Taken off every word's score, so that a segment of ordinary words adds up to less than 0.
 DRIFT = 2.0
 
