@@ -26,10 +26,11 @@ from pyspark.sql import types as T
 
 from strata.llm.components import components
 from strata.llm.steps import join_small, saved
-from strata.llm.words import RangeHash, as_signed, mix, split_words, window_starts, word_codes
+from strata.llm.words import RangeHash, as_signed, mix, portions, split_words, window_starts, word_codes
 
-# 30 bands of 4 values: two texts that share 80 % of their shingles meet in a bucket but for 1 time in 7 million.
-BANDS, BAND_ROWS = 30, 4
+# 25 bands of 5 values: two texts that share 80 % of their shingles miss each other 1 time in 20,000,
+# two that share 85 % 1 time in 2 million.
+BANDS, BAND_ROWS = 25, 5
 SLOTS = BANDS * BAND_ROWS
 # Shingles that draw their ranks together.
 _CHUNK = 1 << 16
@@ -92,7 +93,7 @@ def _signature(text: Column, size: int, lowercase: bool) -> Column:
     """Number of shingles, a 128-bit key of the set, and the hash of each band."""
     @F.pandas_udf(_SIGNATURE)
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in portions(batches):
             shingles, starts = shingle_sets(texts.tolist(), size, lowercase)
             counts = np.diff(starts)
             owner = np.repeat(np.arange(len(texts)), counts)
@@ -111,9 +112,10 @@ def _signature(text: Column, size: int, lowercase: bool) -> Column:
 def _shingles(text: Column, size: int, lowercase: bool) -> Column:
     """The packed, sorted shingle codes of a text."""
     @F.pandas_udf("binary")
-    def pack(texts: pd.Series) -> pd.Series:
-        shingles, starts = shingle_sets(texts.tolist(), size, lowercase)
-        return pd.Series([shingles[a:b].tobytes() for a, b in zip(starts, starts[1:])], dtype=object)
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in portions(batches):
+            shingles, starts = shingle_sets(texts.tolist(), size, lowercase)
+            yield pd.Series([shingles[a:b].tobytes() for a, b in zip(starts, starts[1:])], dtype=object)
 
     return pack(text)
 
@@ -155,11 +157,9 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, lowercase: bool, perc
         pairs = saved(join_small(members, p, "bucket").where(fits)
                       .select(F.least("key", "p").alias("a"), F.greatest("key", "p").alias("b")).distinct(), "near-duplicate-pairs")
         needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        needed = saved(classes.select("key", "first_id").join(needed, "key"), "near-duplicate-needed")
-        # The text of a class is that of its first document; a repeated id may bring other texts, whose key differs.
-        texts = (join_small(docs, needed, docs["doc_id"] == needed["first_id"]).select("key", "text"))
-        sets = saved(texts.select("key", _signature(F.col("text"), size, lowercase)["key"].alias("own"), _shingles(F.col("text"), size, lowercase).alias("set"))
-                     .where("key = own").select("key", "set"), "near-duplicate-sets")
+        needed = saved(classes.select("key", "first.*").join(needed, "key"), "near-duplicate-needed")
+        sets = saved(join_small(docs, needed, ["doc_id", "version"])
+                     .select("key", _shingles(F.col("text"), size, lowercase).alias("set")), "near-duplicate-sets")
         compared = (pairs.join(sets.select(F.col("key").alias("b"), F.col("set").alias("b_set")), "b")
                     .join(sets.select(F.col("key").alias("a"), F.col("set").alias("a_set")), "a")
                     .where(_similar(F.col("a_set"), F.col("b_set"), percent)).select("a", "b"))
@@ -182,14 +182,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     A document with a NULL id is never linked: its ``component_id`` is NULL and
     it is kept.  Other columns are ignored.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    signed = saved(docs.select("doc_id", _signature(F.col("text"), shingle_words, lowercase).alias("s")).select("doc_id", "s.*"),
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("version"))
+    signed = saved(docs.select("doc_id", "version", _signature(F.col("text"), shingle_words, lowercase).alias("s")).select("doc_id", "version", "s.*"),
                    "near-duplicate-signatures")
     classes = saved(signed.where("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key")
-                    .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
+                    .agg(F.min(F.struct("doc_id", "version")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
                     "near-duplicate-classes")
     roots = _links(classes, docs, shingle_words, lowercase, percent)
-    ids = classes.select("key", "first_id")
+    ids = classes.select("key", F.col("first.doc_id").alias("first_id"))
     if roots is not None:
         groups = ids.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
         smallest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.steps import join_small, saved
-from strata.llm.words import RangeHash, mix, split_words, window_starts, word_codes
+from strata.llm.words import RangeHash, mix, portions, split_words, window_starts, word_codes
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -58,7 +58,7 @@ def _repeated_words(word_lists: list[list[bytes]], size: int) -> np.ndarray:
 
 @F.pandas_udf(_MEASURES)
 def _measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
+    for texts in portions(batches):
         texts = [t or "" for t in texts]
         words = [split_words(t) for t in texts]
         lines = [[line for line in t.split("\n") if line.encode().split()] for t in texts]

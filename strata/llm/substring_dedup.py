@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.steps import join_small, saved
-from strata.llm.words import RangeHash, as_signed, split_words, window_starts, word_codes
+from strata.llm.words import RangeHash, as_signed, portions, split_words, window_starts, word_codes
 
 WINDOW = 13
 ANCHOR = 5
@@ -55,13 +55,13 @@ def _paths(texts: list[str | None]) -> tuple[pd.DataFrame, RangeHash, np.ndarray
 
 
 def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in portions(batches, "text"):
         paths, _, _ = _paths(batch["text"].tolist())
         yield pd.DataFrame({"anchor": paths["anchor"], "path": paths["path"], "doc_id": batch["doc_id"].to_numpy()[paths["text_no"]]})
 
 
 def _placed_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in portions(batches, "text"):
         paths, _, _ = _paths(batch["text"].tolist())
         ids = batch[["doc_id", "version"]].iloc[paths["text_no"]].reset_index(drop=True)
         yield pd.concat([ids, paths[["anchor", "first", "n"]]], axis=1)
@@ -69,7 +69,7 @@ def _placed_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Single edges of the paths in column ``branching``."""
-    for batch in batches:
+    for batch in portions(batches, "text"):
         codes, starts = word_codes(split_words(t) for t in batch["text"])
         hashes = RangeHash(codes)
         for i, paths in enumerate(batch["branching"]):

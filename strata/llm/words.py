@@ -7,7 +7,7 @@ these, so texts are split as bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -19,6 +19,22 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+# Characters of text that are worked on together, which bounds a task's memory.
+PORTION = 2_000_000
+
+
+def portions(batches: Iterable, column: str | None = None) -> Iterator:
+    """Cut batches (Series of texts, or DataFrames with a text ``column``) into portions of bounded size.
+
+    A text that is longer on its own stays whole.
+    """
+    for batch in batches:
+        texts = batch if column is None else batch[column]
+        number = np.cumsum([len(t) if t else 0 for t in texts]) // PORTION
+        for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(number)) + 1):
+            yield batch.iloc[part]
+
+
 def split_words(text: str | None) -> list[bytes]:
     """The words of one text, as UTF-8; no text has no words."""
     return text.encode().split() if text else []
