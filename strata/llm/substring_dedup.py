@@ -71,16 +71,14 @@ def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Single edges of the paths in column ``branching``."""
     for batch in portions(batches, "text"):
         codes, starts = word_codes(split_words(t) for t in batch["text"])
-        hashes = RangeHash(codes)
-        for i, paths in enumerate(batch["branching"]):
-            n = np.array([p["n"] for p in paths], np.int64)
-            first = np.array([p["first"] for p in paths], np.int64)
-            place = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            begin = place + starts[i]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].iloc[i], "version": batch["version"].iloc[i],
-                "anchor": np.repeat(np.array([p["anchor"] for p in paths], np.int64), n),
-                "edge": as_signed(hashes.of(begin, begin + WINDOW)), "first": place})
+        paths = [(i, p["anchor"], p["first"], p["n"]) for i, of_text in enumerate(batch["branching"]) for p in of_text]
+        text, anchor, first, n = np.array(paths, np.int64).reshape(-1, 4).T
+        place = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        text = np.repeat(text, n)
+        begin = place + starts[text]
+        yield pd.DataFrame({
+            "doc_id": batch["doc_id"].to_numpy()[text], "version": batch["version"].to_numpy()[text],
+            "anchor": np.repeat(anchor, n), "edge": as_signed(RangeHash(codes).of(begin, begin + WINDOW)), "first": place})
 
 
 def _without(text: Column, spans: Column) -> Column:
