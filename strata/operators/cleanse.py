@@ -169,16 +169,16 @@ def null_future_dates(df: DataFrame, cols: Iterable[str], as_of: date) -> DataFr
     return df.withColumns({c: F.when(F.col(c) <= F.lit(as_of), F.col(c)) for c in cols})
 
 
-def conform_schema(df: DataFrame, schema: T.StructType, text_width: int = TEXT_WIDTH) -> DataFrame:
+def conform_schema(df: DataFrame, schema: T.StructType, text_width: int | None = TEXT_WIDTH) -> DataFrame:
     """Apply a target schema's column order and types.
 
     Floats truncate toward zero when cast to integers.  Text longer than
-    ``text_width`` characters fails the job rather than being cut.
+    ``text_width`` characters fails the job rather than being cut; ``None`` allows any length.
     """
     cols = []
     for field in schema.fields:
         c = F.col(field.name).cast(field.dataType)
-        if isinstance(field.dataType, T.StringType):
+        if text_width is not None and isinstance(field.dataType, T.StringType):
             c = F.when(
                 F.length(c) > text_width,
                 F.raise_error(F.concat(F.lit(f"{field.name} is longer than {text_width} characters: "), c)),

@@ -121,7 +121,10 @@ def formatted_key_gaps(df: DataFrame, id_col: str, key_col: str, prefix: str, wi
     expected = _expected_range(spark, df, id_col, span)
     if expected is None:
         return spark.createDataFrame([], "missing_key string")
-    keys = expected.select(F.concat(F.lit(prefix), F.lpad(F.col("id").cast("string"), width, "0")).alias("k"))
+    number = F.col("id").cast("string")
+    # lpad would cut a number that is longer than the width.
+    padded = F.when(F.length(number) < width, F.lpad(number, width, "0")).otherwise(number)
+    keys = expected.select(F.concat(F.lit(prefix), padded).alias("k"))
     present = df.select(F.col(key_col).alias("k")).where(F.col("k").isNotNull()).distinct()
     return keys.join(present, "k", "left_anti").select(F.col("k").alias("missing_key")).orderBy(F.desc("missing_key"))
 

@@ -26,5 +26,5 @@ WITH report AS (
         CASE WHEN month_lifespan = 0 THEN CAST(total_sales AS DOUBLE) ELSE round(total_sales / nullif(month_lifespan, 0), 1) END AS avg_monthly_spend
     FROM agg
 )
-SELECT segment_spending, count(*) AS total_customers FROM report GROUP BY segment_spending
+SELECT segment_spending, count(customer_key) AS total_customers FROM report GROUP BY segment_spending
 ORDER BY total_customers DESC, segment_spending

@@ -12,11 +12,12 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.cleanse import conform_schema
 from strata.plans import reports
 from strata.plans.silver import (
     silver_categories,
@@ -40,6 +41,7 @@ from strata.schemas import (
     PRODUCTS,
     SALES,
     SILVER,
+    SILVER_SCHEMAS,
     SOURCE_TABLES,
 )
 from strata.sources.extracts import extract_path, read_extract
@@ -121,14 +123,14 @@ def load_silver(bronze: RawTables, warehouse: Warehouse, as_of: date, loaded_at:
     silver schema (column order, types, text width) and fails its table on
     text that is too long.
     """
-    stamp = loaded_at or datetime.now()
+    stamp = loaded_at or datetime.now(UTC)
     builders = _silver_builders(as_of, stamp)
     sources = bronze.by_name()
 
     def step(table: str) -> Callable[[], tuple[int, int]]:
         def load() -> tuple[int, int]:
             read = sources[table].count()
-            return read, warehouse.full_refresh(SILVER, table, builders[table](sources[table]))
+            return read, warehouse.full_refresh(SILVER, table, conform_schema(builders[table](sources[table]), SILVER_SCHEMAS[table]))
         return load
 
     warehouse.ensure_layers()

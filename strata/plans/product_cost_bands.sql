@@ -1,6 +1,6 @@
 -- requires: star
 SELECT CASE WHEN cost IS NULL THEN 'n/a' WHEN cost < 100 THEN 'Below 100' WHEN cost < 500 THEN '100-500'
-            WHEN cost < 1000 THEN '500-1000' ELSE 'Above 1000' END AS cost_range,
+            WHEN cost <= 1000 THEN '500-1000' ELSE 'Above 1000' END AS cost_range,
     count(product_key) AS total_products
 FROM dim_products GROUP BY 1
 ORDER BY total_products DESC, cost_range

@@ -7,7 +7,7 @@ shuffle (one window each); the other four are single projections.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +50,8 @@ COUNTRY_ALIASES = {"Germany": ("DE",), "United States": ("US", "USA")}
 
 
 def _finish(df: DataFrame, table: str, loaded_at: datetime | None) -> DataFrame:
-    stamped = stamp_load_time(df, loaded_at or datetime.now())
-    return conform_schema(stamped, SILVER_SCHEMAS[table])
+    stamped = stamp_load_time(df, loaded_at or datetime.now(UTC))
+    return conform_schema(stamped, SILVER_SCHEMAS[table], text_width=None)
 
 
 def silver_customers(raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -118,7 +118,7 @@ def silver_categories(raw: DataFrame, loaded_at: datetime | None = None) -> Data
 
 def build_silver(raw: RawTables, as_of: date, loaded_at: datetime | None = None) -> RawTables:
     """All six silver tables, stamped with one load time."""
-    stamp = loaded_at or datetime.now()
+    stamp = loaded_at or datetime.now(UTC)
     return RawTables(
         customers=silver_customers(raw.customers, stamp),
         products=silver_products(raw.products, stamp),

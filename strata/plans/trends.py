@@ -43,9 +43,12 @@ def category_share(star: Star) -> DataFrame:
 
 
 def customer_segments_summary(star: Star, as_of: date) -> DataFrame:
-    """Number of report customers per spending segment, largest first."""
+    """Number of report customers per spending segment, largest first.
+
+    Order lines without a known customer form a report row, but no customer.
+    """
     report = reports.report_customers(star, as_of)
-    return (report.groupBy("segment_spending").agg(F.count(F.lit(1)).alias("total_customers"))
+    return (report.groupBy("segment_spending").agg(F.count("customer_key").alias("total_customers"))
             .orderBy(F.col("total_customers").desc(), "segment_spending"))
 
 
@@ -54,7 +57,8 @@ def yearly_product_performance(star: Star) -> DataFrame:
 
     Only lines with an order date and a known product count.  The average is
     the product's mean yearly sales over the years it sold, truncated to an
-    integer; the previous year is the product's preceding year with sales.
+    integer; a product without sales in the year before has no
+    previous-year figure.
     """
     lines = star.fact_sales.where(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
     by_key = lines.groupBy(F.year("order_date").alias("order_year"), "product_key").agg(F.sum("sales_amount").alias("s"))
@@ -63,14 +67,15 @@ def yearly_product_performance(star: Star) -> DataFrame:
               .groupBy("order_year", "product_name").agg(F.sum("s").cast("long").alias("current_sales")))
     per_product = Window.partitionBy("product_name")
     avg_sales = F.avg("current_sales").over(per_product).cast("long")
-    py_sales = F.lag("current_sales").over(per_product.orderBy("order_year"))
+    by_year = per_product.orderBy("order_year")
+    py_sales = F.when(F.lag("order_year").over(by_year) == F.col("order_year") - 1, F.lag("current_sales").over(by_year))
     out = yearly.withColumns({"avg_sales": avg_sales, "py_sales": py_sales})
     diff_avg = F.col("current_sales") - F.col("avg_sales")
     diff_py = F.col("current_sales") - F.col("py_sales")
     return out.select(
         "order_year", "product_name", "current_sales", "avg_sales",
         diff_avg.alias("diff_avg"),
-        F.when(diff_avg > 0, "Above Avg").when(diff_avg < 0, "Below Avg").otherwise("Avg").alias("avg_change"),
+        F.when(diff_avg > 0, "Above Avg").when(diff_avg < 0, "Below Avg").when(diff_avg == 0, "Avg").alias("avg_change"),
         "py_sales",
         diff_py.alias("diff_py"),
         F.when(diff_py > 0, "Increase").when(diff_py < 0, "Decrease").when(diff_py == 0, "No Change").alias("py_change"),
@@ -96,8 +101,9 @@ def cumulative_sales(star: Star) -> DataFrame:
     ).orderBy("order_month"))
 
 
-# Cost bands of current products: (exclusive upper bound, label); dearer is the last label.
-COST_BANDS: tuple[tuple[int, str], ...] = ((100, "Below 100"), (500, "100-500"), (1000, "500-1000"))
+# Cost bands of current products: (exclusive upper bound, label); from 500 to 1000 inclusive is the next band.
+COST_BANDS: tuple[tuple[int, str], ...] = ((100, "Below 100"), (500, "100-500"))
+UPPER_COST_BAND = (1000, "500-1000")
 TOP_COST_BAND = "Above 1000"
 
 
@@ -107,6 +113,6 @@ def product_cost_bands(star: Star) -> DataFrame:
     band = F.when(cost.isNull(), F.lit("n/a"))
     for bound, label in COST_BANDS:
         band = band.when(cost < bound, F.lit(label))
-    band = band.otherwise(F.lit(TOP_COST_BAND))
+    band = band.when(cost <= UPPER_COST_BAND[0], F.lit(UPPER_COST_BAND[1])).otherwise(F.lit(TOP_COST_BAND))
     return (star.dim_products.groupBy(band.alias("cost_range")).agg(F.count("product_key").alias("total_products"))
             .orderBy(F.col("total_products").desc(), "cost_range"))

@@ -99,7 +99,7 @@ def audit_row(layer: str, table: str, rows_read: int | None, rows_written: int |
               error: BaseException | None = None) -> tuple:
     """One load-audit record: counts, status, elapsed seconds and error text."""
     status = "ok" if error is None else "failed"
-    message = None if error is None else f"{type(error).__name__}: {error}"[:2000]
+    message = None if error is None else f"{type(error).__name__}: {error}"
     return (layer, table, rows_read, rows_written, status, round(time.monotonic() - started, 3), message)
 
 

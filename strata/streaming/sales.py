@@ -15,6 +15,9 @@ from strata.plans.silver import silver_sales
 from strata.schemas import BRONZE_SCHEMAS, SALES
 from strata.sources.extracts import CSV_READ_OPTIONS
 
+# Spark skips files that are older than this, measured from the newest one it has seen; late files must land.
+MAX_FILE_AGE = "36500d"
+
 
 def _start(df, target: str, checkpoint: str, name: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
@@ -44,7 +47,7 @@ def ingest_sales_files(
     processes everything present and stops; otherwise the query keeps running
     on ``processing_time``.
     """
-    reader = spark.readStream.schema(BRONZE_SCHEMAS[SALES]).options(**CSV_READ_OPTIONS).option("mode", mode)
+    reader = spark.readStream.schema(BRONZE_SCHEMAS[SALES]).options(**CSV_READ_OPTIONS).option("mode", mode).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _start(reader.csv(landing_dir), bronze_path, checkpoint, "ingest_sales_files", available_now, processing_time)
@@ -65,7 +68,7 @@ def stream_silver_sales(
     Uses the same rules as the batch silver build; each run stamps its own
     load time.
     """
-    reader = spark.readStream.schema(BRONZE_SCHEMAS[SALES])
+    reader = spark.readStream.schema(BRONZE_SCHEMAS[SALES]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     cleaned = silver_sales(reader.parquet(bronze_dir), loaded_at)
