@@ -20,7 +20,7 @@ def _job_names() -> list[str]:
     return sorted(
         name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and list(inspect.signature(fn).parameters)[:1] == ["spark"]
-        and name not in {"silver_tables", "star_schema", "new_warehouse"}
+        and name not in {"silver_tables", "star_schema", "open_warehouse"}
     )
 
 
@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("source_dir", nargs="?", help="folder of raw <table>.parquet files (extract folder for loads)")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
+    parser.add_argument("--warehouse", help="storage folder of the warehouse that loads write to (default: a new scratch one)")
+    parser.add_argument("--namespace", default="", help="prefix of that warehouse's databases")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -38,6 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in _job_names() or not args.source_dir:
         parser.error(f"unknown job or missing source folder: {args.job}")
     spark = build_session(app_name=f"strata-{args.job}")
+    if args.warehouse:
+        spark.conf.set(jobs.WAREHOUSE_DIR, args.warehouse)
+        spark.conf.set(jobs.WAREHOUSE_NAMESPACE, args.namespace)
     result = getattr(jobs, args.job)(spark, args.source_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -23,16 +23,19 @@ from strata.plans.silver import (
     silver_sales as _silver_sales,
 )
 from strata.plans.star import LazyStar, build_star
-from strata.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from strata.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
 from strata.session import run_dir
-from strata.sources.raw import RawTables, raw_table, read_raw_tables
+from strata.sources.raw import LazyTables, raw_table, read_raw_tables
 from strata.sources.warehouse import Warehouse
 
 # Snapshot date of the extracts: "today" for every age and recency rule.
 AS_OF = date(2025, 7, 1)
+# Session settings: storage folder of the warehouse that jobs write to, and the prefix of its databases.
+WAREHOUSE_DIR = "spark.strata.warehouse.dir"
+WAREHOUSE_NAMESPACE = "spark.strata.warehouse.namespace"
 
 
-def silver_tables(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> RawTables:
+def silver_tables(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> LazyTables:
     """The six silver tables computed from the raw tables."""
     return build_silver(read_raw_tables(spark, source_dir), as_of)
 
@@ -42,53 +45,67 @@ def star_schema(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> La
     return build_star(silver_tables(spark, source_dir, as_of))
 
 
-# Silver tables.
+# Silver tables.  Each job replaces its table in the warehouse and returns the stored rows.
+
+def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    warehouse = open_warehouse(spark)
+    warehouse.full_refresh(SILVER, table, rows)
+    return warehouse.table(SILVER, table)
+
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM customers cleaned: one row per id, newest version, names and codes decoded."""
-    return _silver_customers(raw_table(spark, source_dir, CUSTOMERS))
+    return _stored(spark, CUSTOMERS, _silver_customers(raw_table(spark, source_dir, CUSTOMERS)))
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product versions cleaned: key split into category and number, cost defaulted, end dates rebuilt."""
-    return _silver_products(raw_table(spark, source_dir, PRODUCTS))
+    return _stored(spark, PRODUCTS, _silver_products(raw_table(spark, source_dir, PRODUCTS)))
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines cleaned: integer dates parsed, sales and price repaired; no line dropped."""
-    return _silver_sales(raw_table(spark, source_dir, SALES))
+    return _stored(spark, SALES, _silver_sales(raw_table(spark, source_dir, SALES)))
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP demographics cleaned: customer number conformed, future births nulled, gender normalized."""
-    return _silver_demographics(raw_table(spark, source_dir, DEMOGRAPHICS), AS_OF)
+    return _stored(spark, DEMOGRAPHICS, _silver_demographics(raw_table(spark, source_dir, DEMOGRAPHICS), AS_OF))
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP locations cleaned: hyphens removed from the customer number, country aliases resolved."""
-    return _silver_locations(raw_table(spark, source_dir, LOCATIONS))
+    return _stored(spark, LOCATIONS, _silver_locations(raw_table(spark, source_dir, LOCATIONS)))
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP categories cleaned: id written with hyphens, text trimmed."""
-    return _silver_categories(raw_table(spark, source_dir, CATEGORIES))
+    return _stored(spark, CATEGORIES, _silver_categories(raw_table(spark, source_dir, CATEGORIES)))
+
 
+# Star schema.  Each job also publishes its result as a view of that name.
+
+def _published(name: str, rows: DataFrame) -> DataFrame:
+    rows.createOrReplaceTempView(name)
+    return rows
 
-# Star schema.
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with its gap-free surrogate key."""
-    return star_schema(spark, source_dir).dim_customers
+    return _published("dim_customers", star_schema(spark, source_dir).dim_customers)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension (current versions) with its gap-free surrogate key."""
-    return star_schema(spark, source_dir).dim_products
+    return _published("dim_products", star_schema(spark, source_dir).dim_products)
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales fact with customer and product surrogate keys."""
-    return star_schema(spark, source_dir).fact_sales
+    """Sales fact with customer and product surrogate keys; publishes both dimensions of the same build, too."""
+    star = star_schema(spark, source_dir)
+    _published("dim_customers", star.dim_customers)
+    _published("dim_products", star.dim_products)
+    return _published("fact_sales", star.fact_sales)
 
 
 # Exploration.
@@ -192,12 +209,12 @@ def least_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer KPI report: orders, revenue, recency, lifespan, age band and spending segment."""
-    return reports.report_customers(star_schema(spark, source_dir), AS_OF)
+    return _published("report_customers", reports.report_customers(star_schema(spark, source_dir), AS_OF))
 
 
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product KPI report: orders, revenue, customers, recency, lifespan and performance tier."""
-    return reports.report_products(star_schema(spark, source_dir), AS_OF)
+    return _published("report_products", reports.report_products(star_schema(spark, source_dir), AS_OF))
 
 
 # Data quality of the raw extracts.
@@ -332,6 +349,13 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_scorecard(read_raw_tables(spark, source_dir), AS_OF)
 
 
+def silver_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every check before and after the silver load, to show which defects it repairs."""
+    raw, warehouse = read_raw_tables(spark, source_dir), open_warehouse(spark)
+    loads.load_silver(raw, warehouse, AS_OF)
+    return quality.silver_scorecard(raw, loads.warehouse_layer(warehouse, SILVER), AS_OF)
+
+
 # Data quality of the star.
 
 def join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,32 +378,39 @@ def gold_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.gold_integrity_checks(star_schema(spark, source_dir))
 
 
-# Warehouse loads.  Each run writes a new warehouse folder below the shared
-# scratch folder (spark.checkpoint.dir) and points the catalog at it.
+# Warehouse loads.
+
+def open_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse that the session's settings name, or a new one in the shared scratch folder.
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse in a fresh folder below the session's shared scratch folder."""
-    return Warehouse(spark, run_dir(spark, "warehouse"))
+    In a catalog that outlives the session, a scratch warehouse has databases
+    of its own, so it never takes the place of existing layers.
+    """
+    root = spark.conf.get(WAREHOUSE_DIR, None)
+    if root:
+        return Warehouse(spark, root, namespace=spark.conf.get(WAREHOUSE_NAMESPACE, ""))
+    lasting = spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory"
+    return Warehouse(spark, run_dir(spark, "warehouse"), namespace="scratch_" if lasting else "")
 
 
 def load_bronze(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Bronze load of the CSV extracts below ``extract_dir``; returns the audit rows."""
-    return loads.load_bronze(spark, extract_dir, new_warehouse(spark))
+    return loads.load_bronze(spark, extract_dir, open_warehouse(spark))
 
 
 def refresh_warehouse(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Bronze, silver and gold from the CSV extracts below ``extract_dir``; returns table row counts."""
-    return loads.refresh_warehouse(spark, extract_dir, new_warehouse(spark), AS_OF)
+    return loads.refresh_warehouse(spark, extract_dir, open_warehouse(spark), AS_OF)
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver load with the raw tables as the bronze layer; returns the audit rows."""
-    return loads.load_silver(read_raw_tables(spark, source_dir), new_warehouse(spark), AS_OF)
+    return loads.load_silver(read_raw_tables(spark, source_dir), open_warehouse(spark), AS_OF)
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver load from the raw tables, then the gold publish; returns object row counts."""
-    warehouse = new_warehouse(spark)
+    warehouse = open_warehouse(spark)
     loads.load_silver(read_raw_tables(spark, source_dir), warehouse, AS_OF)
     return loads.publish_gold(warehouse, AS_OF)
 
@@ -411,6 +442,11 @@ def cumulative_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.cumulative_sales(star_schema(spark, source_dir))
 
 
+def customer_lifetime_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales in each later month of the customers who first ordered in one month."""
+    return trends.customer_lifetime_by_cohort(star_schema(spark, source_dir))
+
+
 def product_cost_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current products per cost band."""
     return trends.product_cost_bands(star_schema(spark, source_dir))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import key_shape, parse_yyyymmdd
+from strata.operators.keys import stable_sort
 
 
 def _lit_str(v: str) -> Column:
@@ -236,20 +237,43 @@ def mismatch_rows(df: DataFrame, rules: Mapping[str, tuple[Column, Column]]) ->
             .select(F.explode("__rules").alias("rule"), *cols))
 
 
+def exact_median(df: DataFrame, col: str) -> float | None:
+    """The median of a column, interpolated between the two middle values; NULLs are ignored.
+
+    Equal values become one row with their count, so a frequent value weighs
+    nothing.  The values are sorted over all tasks, and only the partitions
+    that hold the middle are searched.
+    """
+    counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("value"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    ordered = stable_sort(counts, [F.col("value")])[0].withColumn("part", F.spark_partition_id())
+    sizes = sorted(tuple(r) for r in ordered.groupBy("part").agg(F.sum("n")).collect())
+    total = sum(n for _, n in sizes)
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    middle = []
+    for rank in ((total + 1) // 2, total // 2 + 1) if total else ():
+        for part, n in sizes:
+            if rank <= n:
+                found = ordered.where(F.col("part") == part).withColumn("running", running).where(F.col("running") >= rank)
+                middle.append(found.agg(F.min("value")).first()[0])
+                break
+            rank -= n
+    return sum(middle) / 2 if middle else None
+
+
 def numeric_profile(df: DataFrame, table: str, col: str, mean: str = "exact", median: str | None = "exact",
                     accuracy: int = 10000) -> DataFrame:
     """(table_name, column_name, min, mean, median, stddev, max), NULLs ignored.
 
     ``mean='truncated'`` gives sum div count, as an integer mean;
-    ``median='exact'`` interpolates between the two middle values (it keeps
-    the distinct values, so use it on columns with few of them),
-    ``median='approx'`` uses a bounded-memory sketch, ``None`` gives NULL.
+    ``median='exact'`` interpolates between the two middle values (see
+    ``exact_median``; it runs at once), ``median='approx'`` uses a bounded-memory sketch, ``None`` gives NULL.
     """
     c = F.col(col)
     mean_expr = (F.avg(c) if mean == "exact"
                  else F.try_divide(F.sum(c), F.count(c)).cast("long"))
     if median == "exact":
-        median_expr = F.percentile(c, 0.5)
+        median_expr = F.lit(exact_median(df, col))
     elif median == "approx":
         median_expr = F.percentile_approx(c, 0.5, accuracy)
     else:

@@ -51,18 +51,18 @@ def _customer_totals(star: Star, name: str, measure: Column) -> DataFrame:
 
 def distinct_countries(star: Star) -> DataFrame:
     """Distinct customer countries, NULL and 'n/a' included."""
-    return star.dim_customers.select("country").distinct()
+    return star.customer_rows.select("country").distinct()
 
 
 def distinct_categories(star: Star) -> DataFrame:
     """Distinct product categories, NULL (no category row) included."""
-    return star.dim_products.select("category").distinct()
+    return star.product_rows.select("category").distinct()
 
 
 def product_hierarchy(star: Star) -> DataFrame:
     """Distinct category, subcategory and product name, sorted with NULLs first."""
     cols = ["category", "subcategory", "product_name"]
-    return star.dim_products.select(*cols).distinct().orderBy(*[_asc(c) for c in cols])
+    return star.product_rows.select(*cols).distinct().orderBy(*[_asc(c) for c in cols])
 
 
 def oldest_youngest_customers(star: Star, as_of: date) -> DataFrame:
@@ -87,13 +87,13 @@ def oldest_youngest_customers(star: Star, as_of: date) -> DataFrame:
 
 def customer_date_range(star: Star) -> DataFrame:
     """First and last customer creation date and the month boundaries between."""
-    agg = star.dim_customers.agg(F.min("create_date").alias("first_create_date"), F.max("create_date").alias("last_create_date"))
+    agg = star.customer_rows.agg(F.min("create_date").alias("first_create_date"), F.max("create_date").alias("last_create_date"))
     return agg.withColumn("range_months_create_date", month_diff("first_create_date", "last_create_date"))
 
 
 def order_date_range(star: Star) -> DataFrame:
     """First and last order date and the year boundaries between."""
-    agg = star.fact_sales.agg(F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    agg = star.order_dates.agg(F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
     return agg.withColumn("range_years_order", year_diff("first_order", "last_order"))
 
 
@@ -129,25 +129,25 @@ def key_metrics(star: Star) -> DataFrame:
 
 def customers_by_country(star: Star) -> DataFrame:
     """Customers per country, largest first."""
-    return (star.dim_customers.groupBy("country").agg(F.count("customer_key").alias("total_customers"))
+    return (star.customer_rows.groupBy("country").agg(F.count("*").alias("total_customers"))
             .orderBy(_desc("total_customers"), _asc("country")))
 
 
 def customers_by_gender(star: Star) -> DataFrame:
     """Customers per gender, largest first."""
-    return (star.dim_customers.groupBy("gender").agg(F.count("customer_key").alias("total_customers"))
+    return (star.customer_rows.groupBy("gender").agg(F.count("*").alias("total_customers"))
             .orderBy(_desc("total_customers"), _asc("gender")))
 
 
 def products_by_category(star: Star) -> DataFrame:
     """Current products per category, largest first."""
-    return (star.dim_products.groupBy("category").agg(F.count("product_key").alias("total_products"))
+    return (star.product_rows.groupBy("category").agg(F.count("*").alias("total_products"))
             .orderBy(_desc("total_products"), _asc("category")))
 
 
 def avg_cost_by_category(star: Star) -> DataFrame:
     """Average product cost per category, truncated toward zero; zero costs count."""
-    return (star.dim_products.groupBy("category")
+    return (star.product_rows.groupBy("category")
             .agg(F.expr("sum(cost) div nullif(count(cost), 0)").cast("long").alias("avg_cost"))
             .orderBy(_desc("avg_cost"), _asc("category")))
 

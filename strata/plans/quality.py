@@ -401,3 +401,18 @@ def quality_scorecard(raw: RawTables, as_of: date) -> DataFrame:
     parts += [_uniqueness(tables[t], t, KEYS.get(t)) for t in SOURCE_TABLES]
     parts.append(_integrity(raw))
     return _union(parts)
+
+
+def silver_scorecard(bronze: RawTables, silver: RawTables, as_of: date) -> DataFrame:
+    """Every check of the scorecard before and after cleaning: what the silver load repairs and what remains.
+
+    A check of a column that only silver has gives no row.  Cleaning can raise
+    a count, too: a date that can't be read becomes NULL.
+    """
+    keys = ["table_name", "dimension", "check_name"]
+
+    def side(tables: RawTables, layer: str) -> DataFrame:
+        return quality_scorecard(tables, as_of).select(
+            *keys, F.col("rows_checked").alias(f"{layer}_rows"), F.col("violations").alias(f"{layer}_violations"))
+
+    return side(bronze, "bronze").join(side(silver, "silver"), keys, "left")

@@ -38,7 +38,7 @@ from strata.schemas import (
     SALES,
     SILVER_SCHEMAS,
 )
-from strata.sources.raw import RawTables
+from strata.sources.raw import LazyTables, RawTables
 
 # Code lookups: label -> codes that mean it (codes compare trimmed, upper-cased).
 MARITAL_STATUS = {"Single": ("S",), "Married": ("M",)}
@@ -116,14 +116,14 @@ def silver_categories(raw: DataFrame, loaded_at: datetime | None = None) -> Data
     return _finish(df, CATEGORIES, loaded_at)
 
 
-def build_silver(raw: RawTables, as_of: date, loaded_at: datetime | None = None) -> RawTables:
-    """All six silver tables, stamped with one load time."""
+def build_silver(raw: RawTables, as_of: date, loaded_at: datetime | None = None) -> LazyTables:
+    """All six silver tables, stamped with one load time, each built on first use."""
     stamp = loaded_at or datetime.now(UTC)
-    return RawTables(
-        customers=silver_customers(raw.customers, stamp),
-        products=silver_products(raw.products, stamp),
-        sales=silver_sales(raw.sales, stamp),
-        demographics=silver_demographics(raw.demographics, as_of, stamp),
-        locations=silver_locations(raw.locations, stamp),
-        categories=silver_categories(raw.categories, stamp),
+    return LazyTables(
+        customers=lambda: silver_customers(raw.customers, stamp),
+        products=lambda: silver_products(raw.products, stamp),
+        sales=lambda: silver_sales(raw.sales, stamp),
+        demographics=lambda: silver_demographics(raw.demographics, as_of, stamp),
+        locations=lambda: silver_locations(raw.locations, stamp),
+        categories=lambda: silver_categories(raw.categories, stamp),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup_join
 from strata.operators.keys import assign_surrogate_keys, current_versions, resolve_by_priority
-from strata.sources.raw import RawTables
+from strata.sources.raw import LazyTables, RawTables
 
 
 @dataclass(frozen=True)
@@ -26,9 +26,24 @@ class Star:
     dim_products: DataFrame
     fact_sales: DataFrame
 
+    @property
+    def customer_rows(self) -> DataFrame:
+        """Customers for queries that need no key."""
+        return self.dim_customers
+
+    @property
+    def product_rows(self) -> DataFrame:
+        """Products for queries that need no key."""
+        return self.dim_products
+
+    @property
+    def order_dates(self) -> DataFrame:
+        """Order dates for queries that need no key."""
+        return self.fact_sales.select("order_date")
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension: CRM customers with ERP birth date, gender and country.
+
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers with ERP birth date, gender and country: the customer dimension before it is numbered.
 
     Each ERP table is broadcast when it provably fits the broadcast budget;
     otherwise the joins shuffle on the customer number (the second join then
@@ -40,7 +55,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     d = demographics.select(F.col("cid").alias("demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("loc_cid"), "cntry")
     joined = lookup_join(lookup_join(c, d, "cst_key", "demo_cid", "left", key_source=c), loc, "cst_key", "loc_cid", "left", key_source=c)
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -51,22 +66,25 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension: the customer rows, numbered by customer id, birth date, gender and country."""
     order = [F.col(c).asc_nulls_first() for c in ("customer_id", "birthdate", "gender", "country")]
     ties = [F.col(c).asc_nulls_first() for c in ("customer_number", "first_name", "last_name", "marital_status", "create_date")]
-    return assign_surrogate_keys(rows, order + ties, "customer_key")
+    return assign_surrogate_keys(customer_rows(customers, demographics, locations), order + ties, "customer_key")
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension: current versions with their category.
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with their category: the product dimension before it is numbered.
 
     The category lookup is small and fixed in size, so it is broadcast once its
-    size is checked.  Keys follow start date, then product id, after the
-    filter to current versions.
+    size is checked.
     """
     current = current_versions(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("category_id"), "cat", "subcat", "maintenance")
     joined = lookup_join(current, cats, "prd_cat_id", "category_id", "left")
-    rows = joined.select(
+    return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -78,9 +96,13 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension: the product rows, numbered by start date, then product id."""
     order = [F.col(c).asc_nulls_first() for c in ("start_date", "product_id")]
     ties = [F.col(c).asc_nulls_first() for c in ("category", "subcategory", "maintenance")]
-    return assign_surrogate_keys(rows, order + ties, "product_key")
+    return assign_surrogate_keys(product_rows(products, categories), order + ties, "product_key")
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -116,12 +138,26 @@ class LazyStar:
 
     Each dimension is built (and its keys assigned) at most once; the fact
     uses those same dimension DataFrames, so its keys match them.  A query
-    that reads only one dimension never builds the other.
+    that reads only one dimension never builds the other, and one that needs
+    no keys never sorts and numbers a dimension.
     """
 
-    def __init__(self, silver: RawTables):
+    def __init__(self, silver: RawTables | LazyTables):
         self._silver = silver
 
+    @cached_property
+    def customer_rows(self) -> DataFrame:
+        s = self._silver
+        return customer_rows(s.customers, s.demographics, s.locations)
+
+    @cached_property
+    def product_rows(self) -> DataFrame:
+        return product_rows(self._silver.products, self._silver.categories)
+
+    @cached_property
+    def order_dates(self) -> DataFrame:
+        return self._silver.sales.select(F.col("sls_order_dt").alias("order_date"))
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         s = self._silver
@@ -136,6 +172,6 @@ class LazyStar:
         return fact_sales(self._silver.sales, self.dim_customers, self.dim_products)
 
 
-def build_star(silver: RawTables) -> LazyStar:
+def build_star(silver: RawTables | LazyTables) -> LazyStar:
     """Both dimensions and the fact from the silver tables, built on first use."""
     return LazyStar(silver)

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions import month_diff
 from strata.plans import reports
 from strata.plans.star import Star
 
@@ -101,6 +102,26 @@ def cumulative_sales(star: Star) -> DataFrame:
     ).orderBy("order_month"))
 
 
+def customer_lifetime_by_cohort(star: Star) -> DataFrame:
+    """Sales of each cohort, the customers who first ordered in one month, in every month in which it ordered.
+
+    Lines without an order date or a known customer are left out.  The fact is
+    reduced to one row per customer and month first, so a window sees one
+    customer's months, or one cohort's.
+    """
+    lines = star.fact_sales.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+    monthly = lines.groupBy("customer_key", F.trunc("order_date", "month").alias("order_month")).agg(F.sum("sales_amount").alias("s"))
+    cohorts = (monthly.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_key")))
+               .groupBy("cohort_month", "order_month")
+               .agg(F.count("*").alias("active_customers"), F.sum("s").cast("long").alias("total_sales")))
+    # All customers of a cohort order in its first month.
+    in_first = F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers"))
+    return cohorts.select(
+        "cohort_month", "order_month", month_diff("cohort_month", "order_month").alias("months_since_first"),
+        F.max(in_first).over(Window.partitionBy("cohort_month")).alias("cohort_customers"), "active_customers", "total_sales",
+    ).orderBy("cohort_month", "order_month")
+
+
 # Cost bands of current products: (exclusive upper bound, label); from 500 to 1000 inclusive is the next band.
 COST_BANDS: tuple[tuple[int, str], ...] = ((100, "Below 100"), (500, "100-500"))
 UPPER_COST_BAND = (1000, "500-1000")
@@ -114,5 +135,5 @@ def product_cost_bands(star: Star) -> DataFrame:
     for bound, label in COST_BANDS:
         band = band.when(cost < bound, F.lit(label))
     band = band.when(cost <= UPPER_COST_BAND[0], F.lit(UPPER_COST_BAND[1])).otherwise(F.lit(TOP_COST_BAND))
-    return (star.dim_products.groupBy(band.alias("cost_range")).agg(F.count("product_key").alias("total_products"))
+    return (star.product_rows.groupBy(band.alias("cost_range")).agg(F.count("*").alias("total_products"))
             .orderBy(F.col("total_products").desc(), "cost_range"))

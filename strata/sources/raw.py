@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,23 @@ class RawTables:
         }
 
 
+class LazyTables:
+    """The same six tables, each built when it is first used."""
+
+    by_name = RawTables.by_name
+
+    def __init__(self, **builders: Callable[[], DataFrame]) -> None:
+        self._builders = builders
+
+    def __getattr__(self, name: str) -> DataFrame:
+        # Python asks here only for attributes that aren't set yet.
+        if name.startswith("_") or name not in self._builders:
+            raise AttributeError(name)
+        table = self._builders[name]()
+        setattr(self, name, table)
+        return table
+
+
 def raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table stored as ``<source_dir>/<name>.parquet``."""
     return read_parquet_table(spark, f"{source_dir.rstrip('/')}/{name}.parquet", BRONZE_SCHEMAS[name])

@@ -92,7 +92,35 @@ class Warehouse:
                 self.spark.sql(f"REFRESH TABLE {target}")
                 return
             self.spark.sql(f"DROP TABLE {target}")
-        self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
+        # Appended batches lie in folders of their own inside the version folder.
+        self.spark.sql(f"CREATE TABLE {target} USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+
+    def append_batch(self, layer: str, name: str, df: DataFrame, batch: str) -> None:
+        """Add the rows of ``df`` to ``layer.name`` as the batch called ``batch``, once.
+
+        The batch is written to a staging folder and then renamed into the
+        table, so readers see all of it or nothing, and a batch that is already
+        there is not written again.  The storage must be able to rename folders.
+        A later full refresh replaces appended rows like all others.
+        """
+        self.ensure_layers()
+        root = self.root.rstrip("/")
+        target = self.qualified(layer, name)
+        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
+            path = f"{root}/{layer}/{name}/version={uuid.uuid4().hex[:16]}"
+            self.spark.createDataFrame([], df.schema).write.parquet(path)
+            self._point(layer, name, path, df.schema)
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'Location'").first()["data_type"]
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        final = hadoop_path(f"{location}/batch-{batch}")
+        storage = final.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        if storage.exists(final):
+            return
+        staged = f"{root}/_staging/{uuid.uuid4().hex}"
+        df.write.parquet(staged)
+        if not storage.rename(hadoop_path(staged), final):
+            raise OSError(f"could not move {staged} to {final}")
+        self.spark.sql(f"REFRESH TABLE {target}")
 
 
 def audit_row(layer: str, table: str, rows_read: int | None, rows_written: int | None, started: float,

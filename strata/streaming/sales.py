@@ -2,26 +2,35 @@
 
 Both jobs are append-only and stateless: each order line is cleaned on its
 own, so no state store is needed and any batch boundary gives the same table.
+They append to the tables that the batch loads write and the gold layer reads.
 """
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.silver import silver_sales
-from strata.schemas import BRONZE_SCHEMAS, SALES
+from strata.schemas import BRONZE, BRONZE_SCHEMAS, SALES, SILVER
 from strata.sources.extracts import CSV_READ_OPTIONS
+from strata.sources.warehouse import Warehouse
 
 # Spark skips files that are older than this, measured from the newest one it has seen; late files must land.
 MAX_FILE_AGE = "36500d"
 
 
-def _start(df, target: str, checkpoint: str, name: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", target).option("checkpointLocation", checkpoint).queryName(name))
+def _start(df: DataFrame, warehouse: Warehouse, layer: str, checkpoint: str, name: str, available_now: bool,
+           processing_time: str | None) -> StreamingQuery:
+    # With the same checkpoint, a retried batch has the same number and rows, hence the same name.
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def land(batch: DataFrame, number: int) -> None:
+        warehouse.append_batch(layer, SALES, batch, f"{stream}-{number}")
+
+    writer = df.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -32,14 +41,14 @@ def _start(df, target: str, checkpoint: str, name: str, available_now: bool, pro
 def ingest_sales_files(
     spark: SparkSession,
     landing_dir: str,
-    bronze_path: str,
+    warehouse: Warehouse,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     mode: str = "FAILFAST",
 ) -> StreamingQuery:
-    """Land order-line CSV files from ``landing_dir`` into the bronze sales table.
+    """Append order-line CSV files from ``landing_dir`` to the warehouse's bronze sales table.
 
     Files are read by position with the fixed bronze schema (header skipped,
     padding kept, empty field as NULL).  The checkpoint records which files
@@ -50,26 +59,27 @@ def ingest_sales_files(
     reader = spark.readStream.schema(BRONZE_SCHEMAS[SALES]).options(**CSV_READ_OPTIONS).option("mode", mode).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _start(reader.csv(landing_dir), bronze_path, checkpoint, "ingest_sales_files", available_now, processing_time)
+    return _start(reader.csv(landing_dir), warehouse, BRONZE, checkpoint, "ingest_sales_files", available_now, processing_time)
 
 
 def stream_silver_sales(
     spark: SparkSession,
     bronze_dir: str,
-    silver_path: str,
+    warehouse: Warehouse,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     loaded_at: datetime | None = None,
 ) -> StreamingQuery:
-    """Clean order lines appended to ``bronze_dir`` (Parquet) into the silver sales table.
+    """Clean order lines that arrive below ``bronze_dir`` (Parquet) and append them to the silver sales table.
 
     Uses the same rules as the batch silver build; each run stamps its own
     load time.
     """
-    reader = spark.readStream.schema(BRONZE_SCHEMAS[SALES]).option("maxFileAge", MAX_FILE_AGE)
+    reader = (spark.readStream.schema(BRONZE_SCHEMAS[SALES]).option("maxFileAge", MAX_FILE_AGE)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     cleaned = silver_sales(reader.parquet(bronze_dir), loaded_at)
-    return _start(cleaned, silver_path, checkpoint, "stream_silver_sales", available_now, processing_time)
+    return _start(cleaned, warehouse, SILVER, checkpoint, "stream_silver_sales", available_now, processing_time)

@@ -11,7 +11,7 @@ from strata.schemas import BRONZE_SCHEMAS
 
 _JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
          and getattr(getattr(jobs, n), "__module__", "") == "strata.jobs"
-         and n not in {"silver_tables", "star_schema", "new_warehouse", "load_bronze", "refresh_warehouse"}]
+         and n not in {"silver_tables", "star_schema", "open_warehouse", "load_bronze", "refresh_warehouse"}]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,7 @@ def empty_dir(spark) -> str:
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     rows = getattr(jobs, name)(spark, empty_dir).collect()
     if name in {"key_metrics", "conditional_counts", "date_validity_counts", "numeric_profile", "approx_numeric_profile",
-                "completeness", "row_uniqueness", "key_cardinality", "quality_scorecard", "gold_integrity_checks",
+                "completeness", "row_uniqueness", "key_cardinality", "quality_scorecard", "silver_scorecard", "gold_integrity_checks",
                 "customer_date_range", "order_date_range", "load_silver", "publish_gold"}:
         assert rows, f"{name} should still report its fixed rows"
     else:

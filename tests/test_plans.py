@@ -8,10 +8,12 @@ import re
 import pytest
 
 from strata import jobs
+from strata.plans.silver import silver_customers
+from strata.sources.raw import raw_table
 
 _NAMES = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
           and getattr(getattr(jobs, n), "__module__", "") == "strata.jobs"
-          and n not in {"silver_tables", "star_schema", "new_warehouse", "load_silver", "publish_gold", "load_bronze", "refresh_warehouse"}]
+          and n not in {"silver_tables", "star_schema", "open_warehouse", "load_silver", "publish_gold", "load_bronze", "refresh_warehouse"}]
 
 
 def _plan(df) -> str:
@@ -30,6 +32,18 @@ def test_no_python_and_no_unbounded_global_window(spark, small_dir, name):
             assert "Limit" in below or "TakeOrderedAndProject" in below, f"{name}: global window over unbounded input"
 
 
+@pytest.mark.parametrize("name, tables", [("distinct_countries", {"crm_cust_info", "erp_cust_az12", "erp_loc_a101"}),
+                                          ("customers_by_gender", {"crm_cust_info", "erp_cust_az12", "erp_loc_a101"}),
+                                          ("order_date_range", {"crm_sales_details"})])
+def test_queries_without_keys_store_nothing(spark, small_dir, monkeypatch, name, tables):
+    # Both modules that sort and checkpoint whole tables fail here.
+    monkeypatch.delattr("strata.operators.keys.stable_sort")
+    monkeypatch.delattr("strata.operators.cleanse.stable_sort")
+    df = getattr(jobs, name)(spark, small_dir)
+    assert {f.rsplit("/", 1)[1].removesuffix(".parquet") for f in df.inputFiles()} <= tables
+    assert df.count()
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.date_validity_counts(spark, small_dir))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
@@ -58,7 +72,7 @@ def test_fact_lookups_shuffle_when_over_budget(spark, small_dir):
 
 
 def test_dedup_limits_rows_per_key_before_shuffle(spark, small_dir):
-    plan = _plan(jobs.silver_customers(spark, small_dir))
+    plan = _plan(silver_customers(raw_table(spark, small_dir, "crm_cust_info")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 

@@ -26,6 +26,10 @@ def test_exact_median_interpolates(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "c double")
     r = numeric_profile(df, "t", "c").first()
     assert (r.min_value, r.mean_value, r.median_value, r.max_value) == (1.0, 4.25, 3.0, 10.0)
+    for values, median in (([3.0, 1.0, 1.0], 1.0), ([5.0], 5.0), ([2.0, 2.0, 8.0, 9.0], 5.0), ([], None), ([None], None)):
+        profile = numeric_profile(spark.createDataFrame([(v,) for v in values], "c double"), "t", "c")
+        assert profile.first().median_value == median
+        assert "percentile" not in profile._jdf.queryExecution().toString()
     r = numeric_profile(df, "t", "c", mean="truncated", median=None).first()
     assert (r.mean_value, r.median_value) == (4.0, None)
 

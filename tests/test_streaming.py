@@ -7,7 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from strata.plans.silver import silver_sales
+from strata.schemas import BRONZE, SALES, SILVER
 from strata.sources.raw import raw_table
+from strata.sources.warehouse import Warehouse
 from strata.streaming.sales import ingest_sales_files, stream_silver_sales
 
 WRITE = {"header": "true", "quote": "", "nullValue": "", "emptyValue": "",
@@ -27,25 +29,38 @@ def _same(a, b):
 def test_ingest_files_resumes_without_loss_or_repeats(spark, odd_dir):
     sales = raw_table(spark, odd_dir, "crm_sales_details")
     base = tempfile.mkdtemp(prefix="ingest-")
-    landing, target, ckpt = f"{base}/landing", f"{base}/bronze", f"{base}/ckpt"
-    for i, piece in enumerate(_pieces(sales, 3)):
+    landing, ckpt = f"{base}/landing", f"{base}/ckpt"
+    # The first piece comes with a batch load; the stream adds the others to the same table.
+    warehouse = Warehouse(spark, f"{base}/warehouse", namespace="ingest_")
+    loaded, *arriving = _pieces(sales, 4)
+    warehouse.full_refresh(BRONZE, SALES, loaded)
+    for i, piece in enumerate(arriving):
         piece.write.mode("append").options(**WRITE).csv(landing)
-        query = ingest_sales_files(spark, landing, target, ckpt, max_files_per_trigger=1)
+        query = ingest_sales_files(spark, landing, warehouse, ckpt, max_files_per_trigger=1)
         if i == 1:
             query.stop()
-            query = ingest_sales_files(spark, landing, target, ckpt, max_files_per_trigger=1)
+            query = ingest_sales_files(spark, landing, warehouse, ckpt, max_files_per_trigger=1)
         query.awaitTermination()
     # A further run with nothing new adds nothing.
-    ingest_sales_files(spark, landing, target, ckpt).awaitTermination()
-    assert _same(spark.read.parquet(target), sales)
+    ingest_sales_files(spark, landing, warehouse, ckpt).awaitTermination()
+    assert _same(warehouse.table(BRONZE, SALES), sales)
 
 
 def test_silver_stream_equals_batch_build(spark, odd_dir):
     sales = raw_table(spark, odd_dir, "crm_sales_details")
     base = tempfile.mkdtemp(prefix="stream-")
-    landing, target, ckpt = f"{base}/bronze", f"{base}/silver", f"{base}/ckpt"
+    landing, ckpt = f"{base}/bronze", f"{base}/ckpt"
+    warehouse = Warehouse(spark, f"{base}/warehouse", namespace="stream_")
     for piece in _pieces(sales, 3):
         piece.write.mode("append").parquet(landing)
-        stream_silver_sales(spark, landing, target, ckpt, max_files_per_trigger=2).awaitTermination()
-    streamed = spark.read.parquet(target).drop("dwh_create_date")
+        stream_silver_sales(spark, landing, warehouse, ckpt, max_files_per_trigger=2).awaitTermination()
+    streamed = warehouse.table(SILVER, SALES).drop("dwh_create_date")
     assert _same(streamed, silver_sales(sales).drop("dwh_create_date"))
+
+
+def test_a_retried_batch_is_written_once(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="retry-"), namespace="retry_")
+    rows = spark.range(3).withColumnRenamed("id", "n")
+    for batch in ("a", "a", "b"):
+        warehouse.append_batch(BRONZE, "numbers", rows, batch)
+    assert warehouse.table(BRONZE, "numbers").count() == 6
