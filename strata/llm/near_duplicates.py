@@ -11,12 +11,16 @@
    group need no comparison, so a bucket with thousands of near copies costs one
    comparison each.  Buckets stay open until every pair in them is either in
    one group or compared.
+5. Texts that a bucket's first pivot doesn't settle are mostly just below the
+   limit.  A sketch of each set, 1024 bits, rules pairs out before any set is
+   read: sets differ in at least as many shingles as their sketches in bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -32,11 +36,14 @@ from strata.llm.words import RangeHash, as_signed, mix, portions, split_words, w
 # two that share 85 % 1 time in 2 million.
 BANDS, BAND_ROWS = 25, 5
 SLOTS = BANDS * BAND_ROWS
+# 64-bit numbers in the sketch of a set.
+SKETCH = 16
 # Shingles that draw their ranks together.
 _CHUNK = 1 << 16
 
 _SIGNATURE = T.StructType([
-    T.StructField("n_shingles", T.LongType()), T.StructField("key", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+    T.StructField("n_shingles", T.LongType()), T.StructField("key", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())),
+    T.StructField("sketch", T.ArrayType(T.LongType()))])
 
 
 def shingle_sets(texts: list[str | None], size: int, lowercase: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -89,8 +96,16 @@ def super_minhash(shingles: np.ndarray, text: np.ndarray, n_texts: int) -> np.nd
     return least
 
 
+def sketches(shingles: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
+    """Bit sketches (texts x SKETCH): each shingle flips one bit of its text's sketch."""
+    bits = np.zeros(n_texts * SKETCH, np.uint64)
+    place = mix(shingles + np.uint64(3)) % np.uint64(64 * SKETCH)
+    np.bitwise_xor.at(bits, text * SKETCH + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return bits.reshape(n_texts, SKETCH)
+
+
 def _signature(text: Column, size: int, lowercase: bool) -> Column:
-    """Number of shingles, a 128-bit key of the set, and the hash of each band."""
+    """Number of shingles, a 128-bit key of the set, the hash of each band, and the sketch."""
     @F.pandas_udf(_SIGNATURE)
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in portions(batches):
@@ -104,7 +119,8 @@ def _signature(text: Column, size: int, lowercase: bool) -> Column:
             yield pd.DataFrame({
                 "n_shingles": counts,
                 "key": [k.tobytes() if n else None for k, n in zip(keys, counts)],
-                "bands": [as_signed(h) if n else None for h, n in zip(hashes, counts)]})
+                "bands": [as_signed(h) if n else None for h, n in zip(hashes, counts)],
+                "sketch": [as_signed(b) if n else None for b, n in zip(sketches(shingles, owner, len(texts)), counts)]})
 
     return sign(text)
 
@@ -133,6 +149,12 @@ def _similar(one: Column, other: Column, percent: int) -> Column:
     return similar(one, other)
 
 
+def _near_sketches(one: Column, other: Column, both_n: Column, percent: int) -> Column:
+    """False only if two sets, with ``both_n`` shingles counted one by one, differ in too many of them to be linked."""
+    differ = reduce(add, [F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SKETCH)])
+    return (100 + percent) * differ <= (100 - percent) * both_n
+
+
 def _links(classes: DataFrame, docs: DataFrame, size: int, lowercase: bool, percent: int) -> DataFrame | None:
     """``node`` and ``root`` of every class that is linked with another; None if there are no links."""
     buckets = classes.select("key", "n_shingles", F.posexplode("bands").alias("band", "value")).select(
@@ -152,8 +174,10 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, lowercase: bool, perc
         # Spark keeps only the first rows of each bucket before it moves any.
         pivots = saved(members.withColumn("n", F.row_number().over(Window.partitionBy("bucket").orderBy("key")))
                        .where(F.col("n") <= n_pivots).drop("n"), "near-duplicate-pivots")
-        p = pivots.select("bucket", F.col("key").alias("p"), F.col("root").alias("p_root"), F.col("n_shingles").alias("p_n"))
-        fits = (100 * F.least("n_shingles", "p_n") >= percent * F.greatest("n_shingles", "p_n")) & (F.col("root") != F.col("p_root"))
+        p = pivots.select("bucket", *[F.col(c).alias(f"p_{c}") for c in pivots.columns if c != "bucket"]).withColumnRenamed("p_key", "p")
+        fits = (100 * F.least("n_shingles", "p_n_shingles") >= percent * F.greatest("n_shingles", "p_n_shingles")) & (F.col("root") != F.col("p_root"))
+        if "sketch" in members.columns:
+            fits &= _near_sketches(F.col("sketch"), F.col("p_sketch"), F.col("n_shingles") + F.col("p_n_shingles"), percent)
         pairs = saved(join_small(members, p, "bucket").where(fits)
                       .select(F.least("key", "p").alias("a"), F.greatest("key", "p").alias("b")).distinct(), "near-duplicate-pairs")
         needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
@@ -166,7 +190,8 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, lowercase: bool, perc
         if roots is not None:
             compared = compared.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = saved(components(compared), "near-duplicate-groups")
-        open_ = saved(members.drop("root").join(pivots.select("bucket", "key"), ["bucket", "key"], "left_anti"), "near-duplicate-buckets")
+        open_ = members.drop("root", "sketch").join(pivots.select("bucket", "key"), ["bucket", "key"], "left_anti")
+        open_ = saved(open_.join(classes.select("key", "sketch"), "key"), "near-duplicate-buckets")
         n_pivots *= 8
 
 
@@ -186,7 +211,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     signed = saved(docs.select("doc_id", "version", _signature(F.col("text"), shingle_words, lowercase).alias("s")).select("doc_id", "version", "s.*"),
                    "near-duplicate-signatures")
     classes = saved(signed.where("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key")
-                    .agg(F.min(F.struct("doc_id", "version")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
+                    .agg(F.min(F.struct("doc_id", "version")).alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")]),
                     "near-duplicate-classes")
     roots = _links(classes, docs, shingle_words, lowercase, percent)
     ids = classes.select("key", F.col("first.doc_id").alias("first_id"))
@@ -197,6 +222,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     else:
         ids = ids.withColumnRenamed("first_id", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return (join_small(signed.drop("bands"), saved(ids, "near-duplicate-groups"), "key", "left")
+    return (join_small(signed.drop("bands", "sketch"), saved(ids, "near-duplicate-groups"), "key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

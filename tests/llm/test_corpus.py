@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from strata.llm.decontamination import benchmark_matches
 from strata.llm.line_dedup import remove_repeated_lines
-from strata.llm.near_duplicates import near_duplicates
+from strata.llm.near_duplicates import near_duplicates, sketches
 from strata.llm.substring_dedup import WINDOW, remove_repeated_passages
 
 
@@ -52,6 +53,17 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert [rows[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (1, 5, 80, 900, 2500)] * 2
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bits = sketches(np.concatenate(sets), owner, len(sets))
+    for a, one in zip(sets, bits):
+        for b, other in zip(sets, bits):
+            assert np.bitwise_count(one ^ other).sum() <= len(np.setxor1d(a, b))
+
+
 def test_repeated_passages_match_window_lookup(spark, texts):
     seen, expected = {}, []
     for i, t in enumerate(texts):
