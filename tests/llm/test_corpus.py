@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from strata.llm.decontamination import benchmark_matches
-from strata.llm.line_dedup import remove_repeated_lines
+from strata.llm.line_dedup import MIN_WORDS, remove_repeated_lines
 from strata.llm.near_duplicates import near_duplicates, sketches
 from strata.llm.substring_dedup import WINDOW, remove_repeated_passages
 
@@ -86,6 +86,29 @@ def test_repeated_lines(spark):
                     (5, None, 0, "x"), (5, "", 0, "x"), (None, "a\nb\nc", 0, "x"), (6, "", 3, "x")}
 
 
+def test_repeated_lines_match_all_runs(spark):
+    rng = random.Random(8)
+    lines = [" ".join(f"w{i}" for _ in range(n)) for i, n in enumerate((1, 2, 8, 11, 12, 19, 20, 45))] + ["", "  ", "\u6f22\u5b57" * 12]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 9))) for _ in range(12)]
+    texts += [lines[7], f"{lines[7]}\n{lines[0]}", lines[-1], lines[5]]
+    seen, expected = {}, []
+    for doc, t in enumerate(texts):
+        full = [(no, line) for no, line in enumerate(t.split("\n")) if line.strip()]
+        gone = set()
+        for a in range(len(full)):
+            for b in range(a + 1, len(full) + 1):
+                run = tuple(line for _, line in full[a:b])
+                n_words = sum(len(line) if line == lines[-1] else len(line.split()) for line in run)
+                if b - a >= 3 or n_words >= MIN_WORDS:
+                    first = seen.setdefault(run, (doc, a))
+                    if first[0] < doc or first[1] + b - a <= a:
+                        gone |= {no for no, _ in full[a:b]}
+        expected.append("\n".join(line for no, line in enumerate(t.split("\n")) if no not in gone))
+    rows = {r["doc_id"]: r["text"] for r in remove_repeated_lines(_frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected
+    assert expected[-4:] == ["", lines[0], "", lines[5]]
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     item = [f"term{i}" for i in range(50)]
     near = [*item[:49], "other"]
