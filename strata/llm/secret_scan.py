@@ -5,6 +5,8 @@ What gives them away is the name they are assigned to.  The scan therefore
 reads ``name = value`` and ``name: value`` pairs out of source code and
 configuration, follows constants from where they are set to where they are
 used, and judges each string literal by the most sensitive name it reaches.
+An unquoted value that names no known constant is a literal up to the end of its
+line, as in configuration files.
 """
 
 from __future__ import annotations
@@ -29,10 +31,19 @@ _MIN_ASSIGNED = 6
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-# A name, an assignment sign, and the first term of the value.
-_TARGET = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*)["']?\s*(?::=|=>|=(?!=)|:(?!:))\s*""", re.ASCII)
+# A name, perhaps its type, an assignment sign, and the first term of the value.
+_TYPE = r""":\x20*(?:&(?:'\w+\x20)?)?[A-Za-z_][\w.\x20|,\[\]<>?]{0,80}(?:(?<=\x20)=(?=\x20)|=(?=\x20*["']))"""
+_TARGET = re.compile(rf"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*)["']?\s*(?:{_TYPE}|:=|=>|=(?!=)|:(?!:))\s*""", re.ASCII)
 # A term of the value: a literal on one line, or the name of a constant; "+" joins terms.
-_TERM = re.compile(r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_$][\w.$]*))(\s*\+\s*)?""", re.ASCII)
+_TERM = re.compile(
+    r"""(?:(?:[bBfFrRuU]{1,2}(?=["']))?(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')|([A-Za-z_$][\w.$]*+)(?![-@!#%^&*/=~:?]))(\s*\+\s*)?""", re.ASCII)
+# An unquoted value without blanks, and what follows if it is the last of its line: nothing or a comment.
+_BARE = re.compile(r"\S++([^\S\n]*+(?:\n|\Z|(?<=\s)(?:#|//|;)))?")
+_BRACKETS = {")": "(", "]": "[", "}": "{"}
+# Code and type names in the place of an unquoted value: calls, subscripts, shell variables.
+_CODE = re.compile(r"[A-Za-z_$][\w.$]*[(\[]|\$[A-Z_][A-Z0-9_]*$|\$\(|(?:string|number|boolean|object|required|optional)$", re.ASCII)
+# A name such as config.password or db_token, which refers to a secret and isn't one.
+_REFERENCE = re.compile(r"[A-Za-z]+(?:[._][A-Za-z]+)+")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 # How sensitive a name is that has these parts, from 0 to 1.
@@ -63,11 +74,27 @@ def literal_strength(value: str) -> float:
     return min(1.0, entropy / 2.5)
 
 
+def _bare_value(text: str, at: int, end: int) -> tuple[int, int] | None:
+    """Span of the unquoted literal between two offsets, or None if code stands there."""
+    if text[at] in "\"'`([{#":
+        return None
+    # Signs that end a statement or a list aren't part of it.
+    while end > at and (text[end - 1] in ";," or text[end - 1] in _BRACKETS and text.find(_BRACKETS[text[end - 1]], at, end) < 0):
+        end -= 1
+    value = text[at:end]
+    if not value or _CODE.match(value) or _REFERENCE.fullmatch(value) and name_sensitivity(value):
+        return None
+    return at, end
+
+
 def _assigned_literals(text: str) -> Iterator[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
     constants: dict[str, list[tuple[int, int]]] = {}
+    # End of the last unquoted value, and whether a sensitive name has it.
+    bare_end, taken = 0, False
     for target in _TARGET.finditer(text):
         parts, at = [], target.end()
+        sensitivity = name_sensitivity(target[1])
         while term := _TERM.match(text, at):
             at = term.end()
             if term[3] is not None:
@@ -76,11 +103,19 @@ def _assigned_literals(text: str) -> Iterator[tuple[int, int]]:
                 parts.append(term.span(1 if term[1] is not None else 2))
             if term[4] is None:
                 break
+        # An unquoted value stands on the line of its name.  Names inside one only count if they are the first sensitive ones.
+        at = target.end()
+        if not parts and "\n" not in text[target.end(1):at] and (at >= bare_end or sensitivity and not taken):
+            if at >= bare_end and (bare := _BARE.match(text, at)):
+                bare_end, taken = (bare.start(1), False) if bare[1] is not None else (bare.end(), True)
+            if at < bare_end and not taken:
+                taken = sensitivity > 0
+                if span := _bare_value(text, at, bare_end):
+                    parts.append(span)
         if not parts:
             continue
         parts = list(dict.fromkeys(parts))
         constants[target[1]] = parts
-        sensitivity = name_sensitivity(target[1])
         if sensitivity and sensitivity * literal_strength("".join(text[a:b] for a, b in parts)) >= THRESHOLD:
             yield from parts
 

@@ -32,6 +32,22 @@ def test_secrets_follow_constants_to_sensitive_names():
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("") == []
 
 
+# Made-up credentials.
+@pytest.mark.parametrize(("text", "found"), [
+    ("USER=bob\nDB_PWD=hunter2xyz9\nPORT=1", ["hunter2xyz9"]),
+    ("passphrase: Xk29fjqLm  # changed\r\nport: 80", ["Xk29fjqLm"]),
+    ("aws_access_key: 9xkQ2mmZ", ["9xkQ2mmZ"]),
+    ('password: str = "hunter2xyz9"', ["hunter2xyz9"]),
+    ('let pwd: Option<String>="hunter2xyz9";', ["hunter2xyz9"]),
+    ("aws_access_key: Zm9vYmFyMTI=", ["Zm9vYmFyMTI="]),
+    ("{user: bob, pwd: k9-x!2)Lq}", ["k9-x!2)Lq"]),
+    ("DB_PWD=\nLONG_OTHER_NAME=1", []),
+    ("pwd = read_value(1)\npwd = config.password\nThe passphrase: nobody knows it", []),
+])
+def test_secrets_without_quotes_or_behind_a_type(text, found):
+    assert [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "literal"] == found
+
+
 @pytest.mark.parametrize("text", [None, "", "a" * 50_000, "x " * 80_000, "ab" + " " * 1500 + "cd", "a\n\n b's 中é", " " * 200_000])
 def test_bpe_decodes_to_the_same_bytes(text):
     split, _ = bpe._encodings(RANKS)
