@@ -44,8 +44,11 @@ PATTERNS = {
 }
 # Characters without which a text can't hold the kind.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-# Tokens of 6 or more characters with a digit, which context may show to be personal data.
-_CANDIDATE = r"(?<![\w.+-])(?=[A-Za-z.+-]*+[0-9])[A-Za-z0-9][A-Za-z0-9.+-]{4,}+(?<=[A-Za-z0-9])"
+# Tokens of 5 or more characters with a digit, which context may show to be personal data.
+# Signs count between letters or digits only, so that a full stop after a token isn't part of it.
+_MIN_CANDIDATE = 5
+_CANDIDATE = (rf"(?<![\w.+-])(?=[A-Za-z0-9.+-]{{{_MIN_CANDIDATE}}})(?=[A-Za-z.+-]*+[0-9])"
+              r"[A-Za-z0-9]++(?:[.+-]++[A-Za-z0-9]++)*+")
 _MARK, _OTHER = "\x01", "\x02"
 # Pieces of a text that are searched together; even, so that each group starts with text outside matches.
 _GROUP = 512
@@ -63,6 +66,8 @@ def _valid(kind: str, value: Column) -> Column:
         numbers = F.transform(F.split(F.reverse(digits), ""), lambda d, i: F.when(i % 2 == 0, d.cast("int")).otherwise(
             2 * d.cast("int") - F.when(d.cast("int") > 4, 9).otherwise(0)))
         return F.length(digits).between(14, 19) & (F.aggregate(numbers, F.lit(0), lambda a, b: a + b) % 10 == 0)
+    if kind == "context":
+        return (F.length(value) >= _MIN_CANDIDATE) & value.rlike("[0-9]")
     return F.lit(True)
 
 

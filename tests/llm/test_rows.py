@@ -131,6 +131,14 @@ def test_personal_data_by_format_and_context(spark):
     assert rows[14] == rows[15] == []
 
 
+def test_identifiers_at_the_end_of_a_sentence(spark):
+    # Made-up numbers.
+    seeds = [f"You can call me at +1 (2{i}4) 555-01{i}7 today" for i in range(10, 22)]
+    ends = ["call me at AB12345.", "call me at AB12346-", "call me at 555-0199...", "call me at AB12347, please", "call me at A1.", "call me at 12.3-"]
+    rows = {r["doc_id"]: [s["value"] for s in r["spans"]] for r in personal_data(_docs(spark, [*seeds, *ends])).collect()}
+    assert [rows[12 + i] for i in range(6)] == [["AB12345"], ["AB12346"], ["555-0199"], ["AB12347"], [], []]
+
+
 def test_luhn(spark):
     rows = personal_data(_docs(spark, ["4111 1111 1111 1111", "4111 1111 1111 1112"])).orderBy("doc_id").collect()
     assert [len(r["spans"]) for r in rows] == [1, 0]
