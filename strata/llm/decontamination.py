@@ -5,9 +5,9 @@
    such words can't be similar to any item.
 2. Windows and items get a 64-bit SimHash: each bit is the majority vote of
    their words' hashes, so a few changed words flip a few bits.
-3. Fingerprints are cut into 12 blocks.  Two that differ in at most 11 bits
-   agree in one block at least, so joining on single blocks finds all pairs
-   within that radius.
+3. Fingerprints are cut into one block more than ``RADIUS``.  Two that differ in
+   at most so many bits agree in one block at least, so joining on single blocks
+   finds all pairs within that radius.
 4. The pairs are verified exactly, on shingles of five words weighted by how
    often they occur.
 
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from strata.llm.steps import join_small, saved
 
 SHINGLE = 5
-RADIUS = 11
-# Bit positions at which the 12 blocks of a fingerprint start, and the end.
+# Of passages with a similarity of 0.8, one in 5,000 differs from its item in more bits.
+RADIUS = 18
+# Bit positions at which the blocks of a fingerprint start, and the end.
 CUTS = [round(64 * k / (RADIUS + 1)) for k in range(RADIUS + 2)]
 
 

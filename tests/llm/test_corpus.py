@@ -119,6 +119,13 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_at_the_least_similarity(spark):
+    items = [[f"term{i}x{k}" for k in range(49)] for i in range(100)]
+    docs = _frame(spark, [" ".join([*item[:44], *(f"other{i}x{k}" for k in range(5))]) for i, item in enumerate(items)])
+    found = benchmark_matches(docs, _frame(spark, [" ".join(i) for i in items]).withColumnRenamed("doc_id", "item_id")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in found) == [(i, i, 0.8) for i in range(100)]
+
+
 def test_empty_tables(spark):
     none = _frame(spark, [""]).limit(0)
     assert near_duplicates(none).count() == remove_repeated_passages(none).count() == remove_repeated_lines(none).count() == 0
