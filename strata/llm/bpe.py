@@ -17,6 +17,8 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strata.llm.words import portions
+
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer texts are encoded in parts of about this many characters.
@@ -69,12 +71,28 @@ def token_ids(text: Column, rank_file: str) -> Column:
     """
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in portions(batches):
             yield pd.Series([encode_text(t, rank_file).tobytes() for t in texts], dtype=object)
 
     return encode(text)
 
 
+def round_trip(text: Column, rank_file: str) -> Column:
+    """``ids`` as in ``token_ids`` and ``decoded``, the bytes they stand for, in one pass over the texts.
+
+    Calling the two functions one after the other keeps two Python workers busy
+    for each task, and both hold texts.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoding, _ = _encodings(rank_file)
+        for texts in portions(batches):
+            ids = [encode_text(t, rank_file) for t in texts]
+            yield pd.DataFrame({"ids": [i.tobytes() for i in ids], "decoded": [encoding.decode_bytes(i.tolist()) for i in ids]}, dtype=object)
+
+    return there_and_back(text)
+
+
 def decoded_bytes(ids: Column, rank_file: str) -> Column:
     """Binary column with the bytes that packed ids stand for; NULL ids give empty bytes.
 

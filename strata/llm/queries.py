@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontamination, line_dedup, near_duplicates, personal_data, quality, secret_scan, substring_dedup, token_files, toxicity
+from strata.llm import (
+    bpe,
+    decontamination,
+    fingerprint_groups,
+    line_dedup,
+    near_duplicates,
+    periodic_runs,
+    personal_data,
+    quality,
+    ranked_search,
+    secret_scan,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
 from strata.session import run_dir
 
 # Ends every document in the token files.
@@ -60,8 +74,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def encoded(docs: DataFrame) -> DataFrame:
     """Token ids of each document (packed, see ``bpe``), their number, and digests of the ids and of the decoded bytes."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return (docs.select("doc_id", bpe.token_ids(F.col("text"), ranks).alias("ids"))
-            .select("doc_id", "ids", bpe.decoded_bytes(F.col("ids"), ranks).alias("decoded"))
+    return (docs.select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("t")).select("doc_id", "t.*")
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids"))
 
@@ -117,3 +130,27 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return (personal_data.personal_data(_table(spark, folder, "documents"))
             .select("doc_id", *[_count(spans, k).alias(f"n_{k}") for k in personal_data.KINDS],
                     F.sha2(_joined(known), 256).alias("base_sha256"), _joined(spans).alias("spans")))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Passages of each document that repeat without a gap: their number, the longest, digests of all and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("t")).select("doc_id", "t.*")
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+                    (-F.col("longest.period")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, and the group of documents with similar ones."""
+    return (fingerprint_groups.fingerprint_groups(_table(spark, folder, "documents"))
+            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
