@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.steps import saved
+from strata.llm.words import portions
 
 # Most labelled texts that the model is fitted on; two thirds set the word scores, the rest the curve.
 SAMPLE = 30_000
@@ -85,7 +86,7 @@ class _Scores(dict):
         self._model = model
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:  # about 40 MB
             self.clear()
         score = self[word] = self._model.word_score(word)
         return score
@@ -130,7 +131,7 @@ def _total_evidence(model: ToxicityModel, n_words: int, segments: list[tuple[int
 
 
 def _count_forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in portions(batches, "text"):
         counts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
         for label in (0, 1):
             for text in batch["text"][batch["label"] == label]:
@@ -186,7 +187,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scores = _Scores(model)
-        for batch in batches:
+        for batch in portions(batches, "text"):
             found = [_segments(t, scores) for t in batch["text"]]
             yield pd.DataFrame({"label": batch["label"], "n_words": [n for n, _ in found],
                                 "sums": [[s for _, _, s in segments] for _, segments in found]})
@@ -216,7 +217,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf(_RESULT)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = _Scores(model)
-        for texts in batches:
+        for texts in portions(batches):
             rows = []
             for text in texts:
                 n, segments = _segments(text, scores)
