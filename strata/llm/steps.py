@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from strata.operators.joins import broadcast_budget, fits_broadcast
 from strata.session import run_dir
 
+# Rows that Spark hands to a Python function at once.  Its default of 10,000 is meant for numbers; as many whole
+# texts, or pairs of shingle sets, fill both the worker and the executor's buffers.
+BATCH_SETTING, DEFAULT_ROWS, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
+
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared scratch space and read it back.
@@ -16,8 +20,13 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     Later steps start from the files, so neither a lost executor nor a second
     use repeats the work before them.  The files stay as long as the scratch
     space keeps them, because the returned DataFrame is read lazily.
+
+    From the first call on, the session passes ``BATCH_ROWS`` rows at once to
+    Python functions, unless it was told another number.
     """
     spark = df.sparkSession
+    if spark.conf.get(BATCH_SETTING) == DEFAULT_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     path = run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
