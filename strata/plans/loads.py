@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.cleanse import conform_schema
 from strata.plans import reports
+from strata.plans.descriptions import GOLD_DESCRIPTIONS
 from strata.plans.silver import (
     silver_categories,
     silver_customers,
@@ -46,7 +47,7 @@ from strata.schemas import (
 )
 from strata.sources.extracts import extract_path, read_extract
 from strata.sources.raw import RawTables
-from strata.sources.warehouse import Warehouse, audit_frame, audit_row, record_audit
+from strata.sources.warehouse import BATCH, Warehouse, audit_frame, audit_row, record_audit
 
 
 class LoadError(RuntimeError):
@@ -150,6 +151,24 @@ def gold_star(warehouse: Warehouse) -> Star:
                 warehouse.table(GOLD, "fact_sales"))
 
 
+def _publish(warehouse: Warehouse, builds: dict[str, Callable[[], DataFrame]]) -> dict[str, int]:
+    """Build and store gold objects side by side; rows of each."""
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = {name: pool.submit(lambda n=name: warehouse.full_refresh(GOLD, n, builds[n]())) for name in builds}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def publish_reports(warehouse: Warehouse, as_of: date) -> dict[str, int]:
+    """Publish both reports from the published star, and store its descriptions; rows of each report."""
+    for name, (text, columns) in GOLD_DESCRIPTIONS.items():
+        warehouse.describe(GOLD, name, text, columns)
+    star = gold_star(warehouse)
+    return _publish(warehouse, {
+        "report_customers": lambda: reports.report_customers(star, as_of),
+        "report_products": lambda: reports.report_products(star, as_of),
+    })
+
+
 def publish_gold(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Publish both dimensions, the fact and both reports from the silver layer.
 
@@ -159,24 +178,15 @@ def publish_gold(warehouse: Warehouse, as_of: date) -> DataFrame:
     """
     silver = warehouse_layer(warehouse, SILVER)
     warehouse.ensure_layers()
-    counts: dict[str, int] = {}
-
-    def publish(builds: dict[str, Callable[[], DataFrame]]) -> None:
-        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-            futures = {name: pool.submit(lambda n=name: warehouse.full_refresh(GOLD, n, builds[n]())) for name in builds}
-            counts.update({name: f.result() for name, f in futures.items()})
-
-    publish({
+    counts = _publish(warehouse, {
         "dim_customers": lambda: dim_customers(silver.customers, silver.demographics, silver.locations),
         "dim_products": lambda: dim_products(silver.products, silver.categories),
     })
-    counts["fact_sales"] = warehouse.full_refresh(
-        GOLD, "fact_sales", fact_sales(silver.sales, warehouse.table(GOLD, "dim_customers"), warehouse.table(GOLD, "dim_products")))
-    star = gold_star(warehouse)
-    publish({
-        "report_customers": lambda: reports.report_customers(star, as_of),
-        "report_products": lambda: reports.report_products(star, as_of),
-    })
+    # Lines keep the batch they came with, so that the batch can be replaced in the fact, too.
+    lines = warehouse.with_batches(SILVER, SALES)
+    dimensions = warehouse.table(GOLD, "dim_customers"), warehouse.table(GOLD, "dim_products")
+    counts["fact_sales"] = warehouse.full_refresh(GOLD, "fact_sales", fact_sales(lines, *dimensions, keep=[BATCH]), batch_column=BATCH)
+    counts |= publish_reports(warehouse, as_of)
     return warehouse.spark.createDataFrame([(name, counts[name]) for name in GOLD_OBJECTS], "object_name string, row_count bigint")
 
 

@@ -7,6 +7,7 @@ later key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -105,9 +106,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return assign_surrogate_keys(product_rows(products, categories), order + ties, "product_key")
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Sales fact: order lines with business keys swapped for surrogate keys.
 
+    ``keep`` names further columns of ``sales`` to carry along.
+
     Only the two key columns of each dimension take part in the joins.  Lines
     whose product or customer is unknown stay, with a NULL key; every line
     gets the current product version, whatever its date.
@@ -116,7 +119,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     cust_keys = customers.select(F.col("customer_id").alias("fk_customer_id"), "customer_key")
     lines = sales.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
-        "sls_sales", "sls_quantity", "sls_price",
+        "sls_sales", "sls_quantity", "sls_price", *keep,
     )
     with_product = lookup_join(lines, prod_keys, "sls_prd_key", "fk_product_number", "left", key_source=lines)
     with_both = lookup_join(with_product, cust_keys, "sls_cust_id", "fk_customer_id", "left", key_source=lines)
@@ -130,6 +133,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *keep,
     )
 
 

@@ -15,9 +15,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.schemas import LAYERS
 
+# Name of the partitions that appended batches are stored in.
+BATCH = "load_batch"
+
 AUDIT_SCHEMA = (
     "layer string, table_name string, rows_read bigint, rows_written bigint, "
     "status string, seconds double, error string"
@@ -64,64 +68,82 @@ class Warehouse:
         found = self.spark.catalog.listTables(self.database(layer))
         return sorted((t.name, "view" if t.tableType == "VIEW" else "table") for t in found if not t.isTemporary)
 
-    def full_refresh(self, layer: str, name: str, df: DataFrame) -> int:
+    def full_refresh(self, layer: str, name: str, df: DataFrame, batch_column: str | None = None) -> int:
         """Replace all rows of ``layer.name`` with ``df``; return the rows written.
 
         The rows are counted by an observation on the write itself, not by a
-        second pass over the data.
+        second pass over the data.  ``batch_column`` says which batch each row
+        belongs to, so that ``append_batch`` can replace the batch later; it
+        does not become a column of the table.
         """
         self.ensure_layers()
         path = f"{self.root.rstrip('/')}/{layer}/{name}/version={uuid.uuid4().hex[:16]}"
         seen = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        schema = df.schema
+        if batch_column:
+            writer = writer.partitionBy(batch_column)
+            schema = df.drop(batch_column).schema
+        writer.parquet(path)
         rows = int(seen.get["rows"])
-        self._point(layer, name, path, df.schema)
+        self._point(layer, name, path, schema)
         return rows
 
-    def _point(self, layer: str, name: str, path: str, schema) -> None:
+    def _point(self, layer: str, name: str, path: str, schema: T.StructType) -> None:
         """Point the catalog entry at a freshly written version folder.
 
         With an unchanged schema the entry is repointed in place, so readers
         never find the name missing; otherwise it is recreated.
         """
         target = self.qualified(layer, name)
-        if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
+        if self.has_table(layer, name):
             current = [(f.name, f.dataType) for f in self.spark.table(target).schema.fields]
             if current == [(f.name, f.dataType) for f in schema.fields]:
                 self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
                 self.spark.sql(f"REFRESH TABLE {target}")
                 return
             self.spark.sql(f"DROP TABLE {target}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         # Appended batches lie in folders of their own inside the version folder.
-        self.spark.sql(f"CREATE TABLE {target} USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+
+    def has_table(self, layer: str, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
 
     def append_batch(self, layer: str, name: str, df: DataFrame, batch: str) -> None:
-        """Add the rows of ``df`` to ``layer.name`` as the batch called ``batch``, once.
+        """Add the rows of ``df`` to ``layer.name`` as the batch called ``batch``.
 
-        The batch is written to a staging folder and then renamed into the
-        table, so readers see all of it or nothing, and a batch that is already
-        there is not written again.  The storage must be able to rename folders.
-        A later full refresh replaces appended rows like all others.
+        Spark writes the batch as a partition of its own and replaces that
+        partition only, so a batch that is written again takes its own place.  A
+        later full refresh replaces appended rows like all others.
         """
         self.ensure_layers()
-        root = self.root.rstrip("/")
         target = self.qualified(layer, name)
-        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
-            path = f"{root}/{layer}/{name}/version={uuid.uuid4().hex[:16]}"
-            self.spark.createDataFrame([], df.schema).write.parquet(path)
-            self._point(layer, name, path, df.schema)
+        if not self.has_table(layer, name):
+            self.full_refresh(layer, name, self.spark.createDataFrame([], df.schema))
         location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'Location'").first()["data_type"]
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        final = hadoop_path(f"{location}/batch-{batch}")
-        storage = final.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        if storage.exists(final):
-            return
-        staged = f"{root}/_staging/{uuid.uuid4().hex}"
-        df.write.parquet(staged)
-        if not storage.rename(hadoop_path(staged), final):
-            raise OSError(f"could not move {staged} to {final}")
+        (df.withColumn(BATCH, F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(location))
         self.spark.sql(f"REFRESH TABLE {target}")
 
+    def with_batches(self, layer: str, name: str) -> DataFrame:
+        """The table with the batch that each row came with in the column ``BATCH``; NULL for other rows."""
+        folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{BATCH}=([^/]+)/", 1)
+        return self.table(layer, name).withColumn(BATCH, F.when(folder.isin("", "__HIVE_DEFAULT_PARTITION__"), None).otherwise(folder))
+
+    def describe(self, layer: str, name: str, description: str, columns: dict[str, str]) -> None:
+        """Store a description with a table and with its columns, as far as they don't have it yet."""
+        target, known = self.qualified(layer, name), f"{self.database(layer)}.{name}"
+
+        def quoted(text: str) -> str:
+            return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+        if self.spark.catalog.getTable(known).description != description:
+            self.spark.sql(f"COMMENT ON TABLE {target} IS {quoted(description)}")
+        for column in self.spark.catalog.listColumns(known):
+            if column.name in columns and column.description != columns[column.name]:
+                self.spark.sql(f"ALTER TABLE {target} ALTER COLUMN `{column.name}` COMMENT {quoted(columns[column.name])}")
+
 
 def audit_row(layer: str, table: str, rows_read: int | None, rows_written: int | None, started: float,
               error: BaseException | None = None) -> tuple:
