@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import explore, loads, quality, reports, trends
+from strata.plans import explore, lines, links, loads, quality, reports, trends
 from strata.plans.silver import (
     build_silver,
     silver_categories as _silver_categories,
@@ -450,3 +450,41 @@ def customer_lifetime_by_cohort(spark: SparkSession, source_dir: str) -> DataFra
 def product_cost_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current products per cost band."""
     return trends.product_cost_bands(star_schema(spark, source_dir))
+
+
+# Order lines and what links the tables.
+
+def margin_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin of every product version, at the cost in force on each order date."""
+    silver = silver_tables(spark, source_dir)
+    return lines.margin_by_product_version(silver.sales, silver.products)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products and how many orders contain both, for cross-selling."""
+    silver = silver_tables(spark, source_dir)
+    return lines.products_bought_together(silver.sales, silver.products)
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sales total of the extract becomes that of the product report."""
+    silver = silver_tables(spark, source_dir)
+    star = build_star(silver)
+    return lines.sales_reconciliation(raw_table(spark, source_dir, SALES), silver.sales, star, reports.report_products(star, AS_OF))
+
+
+def lines_in_transit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines ordered, shipped and open on every day."""
+    return lines.lines_in_transit(silver_tables(spark, source_dir).sales)
+
+
+def linked_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of different tables that hold the same values."""
+    tables = silver_tables(spark, source_dir).by_name()
+    return links.linked_columns({name: df.drop("dwh_create_date") for name, df in tables.items()})
+
+
+def unlinked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP customer numbers without a CRM customer, and whom they may belong to."""
+    silver = silver_tables(spark, source_dir)
+    return links.unlinked_customers(silver.customers, silver.demographics, silver.locations)

@@ -11,12 +11,13 @@ a group of their own.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_diff, year_diff
-from strata.plans.star import Star
+from strata.plans.star import CUSTOMER_ORDER, Star
 
 
 def _desc(c: str) -> Column:
@@ -68,10 +69,11 @@ def product_hierarchy(star: Star) -> DataFrame:
 def oldest_youngest_customers(star: Star, as_of: date) -> DataFrame:
     """Everyone born on the earliest birth date, then everyone on the latest.
 
-    The bounds are one global aggregate row, broadcast into an equi-join.
+    Each in the order of their keys, which needs no keys.  The bounds are one
+    global aggregate row, broadcast into an equi-join.
     If both dates are equal, each such customer appears twice.
     """
-    dim = star.dim_customers
+    dim = star.customer_rows
     bounds = dim.agg(F.min("birthdate").alias("bd_min"), F.max("birthdate").alias("bd_max"))
     sides = bounds.select(
         F.explode(F.array(
@@ -80,7 +82,7 @@ def oldest_youngest_customers(star: Star, as_of: date) -> DataFrame:
         )).alias("s")
     ).select("s.side", "s.bd")
     picked = dim.join(F.broadcast(sides), dim.birthdate == sides.bd, "inner")
-    return picked.orderBy("side", "customer_key").select(
+    return picked.orderBy("side", *map(_asc, CUSTOMER_ORDER)).select(
         "first_name", "last_name", "birthdate", year_diff(F.col("birthdate"), F.lit(as_of)).alias("age")
     )
 
@@ -100,16 +102,12 @@ def order_date_range(star: Star) -> DataFrame:
 def key_metrics(star: Star) -> DataFrame:
     """Seven headline numbers of the star, as (measure_name, measure_value) rows.
 
-    All fact measures come from one aggregate over one scan of the fact;
-    the two dimension measures from one aggregate each.
+    Each distinct count reads its own column of the fact.  Together in one
+    aggregate they would copy every line three times.
     """
-    fact = star.fact_sales.agg(
-        F.sum("sales_amount").cast("long").alias("Total Sales"),
-        F.sum("quantity").cast("long").alias("Total Units Sold"),
-        F.count_distinct("order_number").cast("long").alias("Total Orders"),
-        F.count_distinct("product_key").cast("long").alias("Total Products Sold"),
-        F.count_distinct("customer_key").cast("long").alias("Total Purchasing Customers"),
-    )
+    fact = star.fact_sales.agg(F.sum("sales_amount").cast("long").alias("Total Sales"), F.sum("quantity").cast("long").alias("Total Units Sold"))
+    distinct = [star.fact_sales.select(c).distinct().agg(F.count(c).alias(name)) for c, name in (
+        ("order_number", "Total Orders"), ("product_key", "Total Products Sold"), ("customer_key", "Total Purchasing Customers"))]
     cost = star.dim_products.agg(
         F.expr("sum(cost) div nullif(count(cost), 0)").cast("long").alias("Average Product Cost")
     )
@@ -119,10 +117,7 @@ def key_metrics(star: Star) -> DataFrame:
         "Total Products Sold", "Total Customers", "Total Purchasing Customers",
     ]
 
-    def rows(df: DataFrame, order: int) -> DataFrame:
-        return df.unpivot([], df.columns, "measure_name", "measure_value").withColumn("__pos", F.lit(order))
-
-    unioned = rows(fact, 0).unionByName(rows(cost, 1)).unionByName(rows(customers, 2))
+    unioned = reduce(DataFrame.unionByName, [df.unpivot([], df.columns, "measure_name", "measure_value") for df in (fact, *distinct, cost, customers)])
     position = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("measure_name"))
     return unioned.orderBy(position).select("measure_name", "measure_value")
 

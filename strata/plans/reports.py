@@ -25,23 +25,29 @@ PERFORMANCE_CUTS: tuple[tuple[int, str], ...] = ((20000, "Low"), (50000, "Mid"))
 TOP_TIER = "High"
 
 
-def activity_rollup(lines: DataFrame, key: str, counterpart: str, extra: dict[str, Column] | None = None) -> DataFrame:
+def activity_rollup(lines: DataFrame, key: str, counterpart: str, averages: dict[str, Column] | None = None) -> DataFrame:
     """Per entity: distinct orders, sales, quantity, distinct counterparts,
     last order date and the month boundaries from first to last order.
 
-    ``extra`` adds further measures to the same single aggregate.
+    ``averages`` adds means over the entity's lines.  Several distinct counts in
+    one aggregate would copy every line once for each of them.  Here lines become
+    one row per order first, counterparts are counted apart, and the two meet at
+    entity grain.
     """
-    narrow = lines.select(key, counterpart, "order_number", "sales_amount", "quantity", "order_date")
-    rolled = narrow.groupBy(key).agg(
-        *[m.alias(n) for n, m in (extra or {}).items()],
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        F.count_distinct(counterpart).alias(f"__distinct_{counterpart}"),
-        F.max("order_date").alias("last_order_date"),
-        F.min("order_date").alias("__first_order_date"),
-    )
-    return rolled.withColumn("month_lifespan", month_diff("__first_order_date", "last_order_date")).drop("__first_order_date")
+    averages = averages or {}
+    by_order = lines.groupBy(key, "order_number").agg(
+        F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"), F.min("order_date").alias("first"), F.max("order_date").alias("last"),
+        *[f(m).alias(f"{n}_{part}") for n, m in averages.items() for part, f in (("sum", F.sum), ("n", F.count))])
+    rolled = by_order.groupBy(key).agg(
+        F.count("order_number").alias("total_orders"),
+        F.sum("s").cast("long").alias("total_sales"),
+        F.sum("q").cast("long").alias("total_quantity"),
+        F.max("last").alias("last_order_date"),
+        month_diff(F.min("first"), F.max("last")).alias("month_lifespan"),
+        *[F.try_divide(F.sum(f"{n}_sum"), F.sum(f"{n}_n")).alias(n) for n in averages])
+    met = (lines.select(F.col(key).alias("__key"), counterpart).distinct()
+           .groupBy("__key").agg(F.count(counterpart).alias(f"__distinct_{counterpart}")))
+    return rolled.join(met, F.col(key).eqNullSafe(F.col("__key"))).drop("__key")
 
 
 def activity_kpis(rollup: DataFrame, as_of: date, per_order: str, per_month: str) -> DataFrame:
@@ -113,7 +119,7 @@ def report_products(star: Star, as_of: date) -> DataFrame:
     """One row per current product with positive cost and dated sales."""
     dated = star.fact_sales.where(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
     # Mean of the per-line ratios, skipping lines without sales or with no quantity.
-    per_unit = F.round(F.avg(F.try_divide(F.col("sales_amount").cast("double"), F.nullif(F.col("quantity"), F.lit(0)))), 1)
+    per_unit = F.try_divide(F.col("sales_amount").cast("double"), F.nullif(F.col("quantity"), F.lit(0)))
     rollup = (activity_rollup(dated, "product_key", "customer_key", {"avg_sale_per_unit": per_unit})
               .withColumnRenamed("__distinct_customer_key", "total_customers"))
     kpis = activity_kpis(rollup, as_of, "avg_order_revenue", "avg_monthly_revenue")
@@ -135,6 +141,6 @@ def report_products(star: Star, as_of: date) -> DataFrame:
         performance_tier(F.col("total_sales")).alias("product_performance"),
         "month_recency",
         "avg_order_revenue",
-        "avg_sale_per_unit",
+        F.round("avg_sale_per_unit", 1).alias("avg_sale_per_unit"),
         "avg_monthly_revenue",
     )

@@ -19,6 +19,10 @@ from strata.operators.keys import assign_surrogate_keys, current_versions, resol
 from strata.sources.raw import LazyTables, RawTables
 
 
+# Order in which customers are numbered; the last five only make it total.
+CUSTOMER_ORDER = ("customer_id", "birthdate", "gender", "country", "customer_number", "first_name", "last_name", "marital_status", "create_date")
+
+
 @dataclass(frozen=True)
 class Star:
     """The three gold tables every exploration query and report reads."""
@@ -71,9 +75,8 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension: the customer rows, numbered by customer id, birth date, gender and country."""
-    order = [F.col(c).asc_nulls_first() for c in ("customer_id", "birthdate", "gender", "country")]
-    ties = [F.col(c).asc_nulls_first() for c in ("customer_number", "first_name", "last_name", "marital_status", "create_date")]
-    return assign_surrogate_keys(customer_rows(customers, demographics, locations), order + ties, "customer_key")
+    order = [F.col(c).asc_nulls_first() for c in CUSTOMER_ORDER]
+    return assign_surrogate_keys(customer_rows(customers, demographics, locations), order, "customer_key")
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
