@@ -73,17 +73,18 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
                   .where(F.size("item_words") >= SHINGLE).distinct()
                   .withColumn("n_words", F.size("item_words")).withColumn("item_hash", simhash(F.col("item_words"))), "benchmark-items")
 
-    anchors = saved(_each_shingle(items, "item_words", "item_at").select("shingle", "item_at", "n_words").distinct(), "benchmark-shingles")
-    first = F.greatest(F.col("at") - F.col("item_at"), F.lit(0))
-    windows = (join_small(_each_shingle(docs), anchors, "shingle")
-               .select("doc_id", "version", first.alias("first_word"), "n_words", F.slice("words", first + 1, F.col("n_words")).alias("window"))
-               .groupBy("doc_id", "version", "first_word", "n_words").agg(F.first("window").alias("window")))
+    anchors = saved(_each_shingle(items, "item_words", "item_at").select("shingle", "item_id", "item_at", "n_words").distinct(), "benchmark-shingles")
+    place = ["doc_id", "version", "first_word", "n_words", "item_id"]
+    # Words stay behind: a text has about as many shingles as words, so moving its words with each would take their square.
+    places = saved(join_small(_each_shingle(docs).select("doc_id", "version", "at", "shingle"), anchors, "shingle")
+                   .withColumn("first_word", F.greatest(F.col("at") - F.col("item_at"), F.lit(0))).select(*place).distinct(), "benchmark-places")
+    windows = join_small(docs, places, ["doc_id", "version"]).select(*place, F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("window"))
     windows = saved(windows.withColumn("hash", simhash(F.col("window"))), "benchmark-windows")
 
     near = F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash"))) <= RADIUS
-    place = ["doc_id", "version", "first_word", "n_words", "item_id"]
+    # A window is only compared with items that it shares words with.
     indexed = saved(items.select("item_id", "n_words", "item_hash", "item_words", _blocks("item_hash")), "benchmark-index")
-    pairs = (join_small(windows.select("*", _blocks("hash")), indexed, ["n_words", "block"]).where(near)
+    pairs = (join_small(windows.select("*", _blocks("hash")), indexed, ["item_id", "n_words", "block"]).where(near)
              .select(*place, "window", "item_words").dropDuplicates(place))
     pairs = saved(pairs, "benchmark-pairs")
 

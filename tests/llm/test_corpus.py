@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm.decontamination import benchmark_matches
 from strata.llm.line_dedup import MIN_WORDS, remove_repeated_lines
 from strata.llm.near_duplicates import near_duplicates, sketches
 from strata.llm.substring_dedup import WINDOW, remove_repeated_passages
+from strata.operators.joins import BUDGET_SETTING
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +129,39 @@ def test_benchmark_items_are_found_at_the_least_similarity(spark):
     assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in found) == [(i, i, 0.8) for i in range(100)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [None, "1"])
+def test_benchmark_items_match_all_windows(spark, broadcast_bytes):
+    rng = random.Random(6)
+    items = [[f"w{rng.randrange(300)}" for _ in range(rng.choice([12, 30, 30]))] for _ in range(12)] + [["short", "item"]]
+    items.append(items[0][:])  # the same text under another id
+    texts = [None, "", " ".join(items[1] * 3)]
+    for _ in range(40):
+        passage = list(rng.choice(items))
+        passage[-1] = rng.choice([passage[-1], "Changed"])
+        texts.append(" ".join([f"v{rng.randrange(99)}" for _ in range(rng.randrange(9))] + passage + ["end"] * rng.randrange(3)))
+
+    def shingles(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    expected = {}
+    for d, text in enumerate(texts):
+        words = (text or "").lower().split()
+        for i, item in enumerate(items):
+            mine = shingles(item)
+            best = max(((a & mine).total() / (a | mine).total() for at in range(len(words)) if (a := shingles(words[at:at + len(item)])) & mine), default=0)
+            if best >= 0.8:
+                expected[d, i] = round(best, 9)
+    if broadcast_bytes:
+        spark.conf.set(BUDGET_SETTING, broadcast_bytes)
+    try:
+        table = _frame(spark, [" ".join(i) for i in items]).withColumnRenamed("doc_id", "item_id").withColumn("words", F.lit(1))
+        rows = benchmark_matches(_frame(spark, texts).withColumn("version", F.lit("x")), table).collect()
+    finally:
+        spark.conf.unset(BUDGET_SETTING)
+    assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in rows} == expected
+    assert len(expected) > 20
+
+
 def test_empty_tables(spark):
     none = _frame(spark, [""]).limit(0)
     assert near_duplicates(none).count() == remove_repeated_passages(none).count() == remove_repeated_lines(none).count() == 0
