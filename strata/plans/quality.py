@@ -322,8 +322,11 @@ def _checks_of(df: DataFrame, table: str, checks: list[tuple[str, str, Column]])
 
 
 def _uniqueness(df: DataFrame, table: str, key: str | None) -> DataFrame:
-    """Duplicate whole rows, and rows whose key repeats, with the table's row count."""
-    distinct = profile.row_uniqueness(df, table)
+    """Duplicate whole rows, and rows whose key repeats, with the table's row count.
+
+    Equal rows that came with different loads are duplicates, too.
+    """
+    distinct = profile.row_uniqueness(df.drop("dwh_create_date"), table)
     dup_rows = distinct.select(F.lit(table).alias("table_name"), F.lit("uniqueness").alias("dimension"),
                                F.lit("duplicate_rows").alias("check_name"), F.col("total_rows").alias("rows_checked"),
                                (F.col("total_rows") - F.col("distinct_rows")).alias("violations"))

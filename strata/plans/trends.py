@@ -49,7 +49,7 @@ def customer_segments_summary(star: Star, as_of: date) -> DataFrame:
     Order lines without a known customer form a report row, but no customer.
     """
     report = reports.report_customers(star, as_of)
-    return (report.groupBy("segment_spending").agg(F.count("customer_key").alias("total_customers"))
+    return (report.where("customer_key IS NOT NULL").groupBy("segment_spending").agg(F.count(F.lit(1)).alias("total_customers"))
             .orderBy(F.col("total_customers").desc(), "segment_spending"))
 
 
