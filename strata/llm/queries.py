@@ -53,7 +53,9 @@ def _count(spans: Column, kind: str) -> Column:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document and whether the adaptive quality limits keep it."""
-    return quality.quality_verdicts(_table(spark, folder, "documents"))
+    verdicts = quality.quality_verdicts(_table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*first, *[c for c in verdicts.columns if c not in first])
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +64,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter(spans, lambda s: s["kind"] != "literal")
     return (_table(spark, folder, "documents")
             .select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
-            .select("doc_id", *[_count(spans, k).alias(f"n_{k}") for k in secret_scan.KINDS],
-                    F.sha2(_joined(known), 256).alias("base_sha256"), _joined(spans).alias("spans")))
+            .select("doc_id", *[_count(spans, k).alias(f"n_{k}") for k in secret_scan.KINDS if k != "literal"],
+                    F.sha2(_joined(known), 256).alias("base_sha256"), _joined(spans).alias("spans"), _count(spans, "literal").alias("n_literal")))
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +130,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     spans = F.col("spans")
     known = F.filter(spans, lambda s: s["kind"] != "context")
     return (personal_data.personal_data(_table(spark, folder, "documents"))
-            .select("doc_id", *[_count(spans, k).alias(f"n_{k}") for k in personal_data.KINDS],
-                    F.sha2(_joined(known), 256).alias("base_sha256"), _joined(spans).alias("spans")))
+            .select("doc_id", *[_count(spans, k).alias(f"n_{k}") for k in personal_data.KINDS if k != "context"],
+                    F.sha2(_joined(known), 256).alias("base_sha256"), _joined(spans).alias("spans"), _count(spans, "context").alias("n_context")))
 
 
 def periodic_passages(docs: DataFrame) -> DataFrame:
