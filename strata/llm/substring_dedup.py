@@ -6,24 +6,26 @@ own would move every word of the corpus several times, so edges are compacted:
 1. Each edge is filed under its smallest inner word group, its anchor.  Next to
    each other, edges mostly share their anchor and form one path.
 2. Spark groups the paths by anchor.  An anchor met in one document only holds
-   no repetition.  Where all documents continue alike, the path does not
-   branch, and its first document settles all of its edges at once.
+   no repetition, and a table of bits keeps most such paths out of the joins.
+   Where all documents continue alike, the path does not branch, and its first
+   document settles all of its edges at once.
 3. Where paths branch, at the ends of repeated passages, they are opened into
    their single edges, and these are looked up.
-4. The word positions of repeated edges, brought back to their documents, mark
-   the words to remove.
+4. The repeated edges, merged into ranges of words, are brought back to their
+   documents and mark the words to remove.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.llm.key_bits import KeyBits, key_bits
 from strata.llm.steps import join_small, saved
 from strata.llm.words import RangeHash, as_signed, portions, split_words, window_starts, word_codes
 
@@ -60,25 +62,32 @@ def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"anchor": paths["anchor"], "path": paths["path"], "doc_id": batch["doc_id"].to_numpy()[paths["text_no"]]})
 
 
-def _placed_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in portions(batches, "text"):
-        paths, _, _ = _paths(batch["text"].tolist())
-        ids = batch[["doc_id", "version"]].iloc[paths["text_no"]].reset_index(drop=True)
-        yield pd.concat([ids, paths[["anchor", "first", "n"]]], axis=1)
-
-
-def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Single edges of the paths in column ``branching``."""
-    for batch in portions(batches, "text"):
-        codes, starts = word_codes(split_words(t) for t in batch["text"])
-        paths = [(i, p["anchor"], p["first"], p["n"]) for i, of_text in enumerate(batch["branching"]) for p in of_text]
-        text, anchor, first, n = np.array(paths, np.int64).reshape(-1, 4).T
-        place = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        text = np.repeat(text, n)
-        begin = place + starts[text]
-        yield pd.DataFrame({
-            "doc_id": batch["doc_id"].to_numpy()[text], "version": batch["version"].to_numpy()[text],
-            "anchor": np.repeat(anchor, n), "edge": as_signed(RangeHash(codes).of(begin, begin + WINDOW)), "first": place})
+def _placed_paths(repeated: KeyBits, branching: KeyBits) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Paths that may be repeated; those that may branch bring their single edges along."""
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in portions(batches, "text"):
+            paths, hashes, starts = _paths(batch["text"].tolist())
+            paths = paths[repeated.may_hold(paths["anchor"].to_numpy())]
+            text, first = paths["text_no"].to_numpy(), paths["first"].to_numpy()
+            n = np.where(branching.may_hold(paths["anchor"].to_numpy()), paths["n"], 0)
+            ends = np.cumsum(n)
+            begin = np.repeat(first + starts[text] - (ends - n), n) + np.arange(n.sum())
+            edges = as_signed(hashes.of(begin, begin + WINDOW))
+            ids = batch[["doc_id", "version"]].iloc[text].reset_index(drop=True)
+            yield pd.concat([ids, paths[["anchor", "first", "n"]].reset_index(drop=True)], axis=1).assign(
+                edges=pd.Series([edges[a:b] for a, b in zip(ends - n, ends)], dtype=object))
+    return place
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Overlapping and adjoining spans of each document as one, all spans of a document in one array."""
+    document = ["doc_id", "version"]
+    by_place = Window.partitionBy(*document).orderBy("first")
+    reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    return (spans.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
+            .withColumn("span", F.sum("opens").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*document, "span").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+            .groupBy(*document).agg(F.collect_list(F.struct("first", "end")).alias("spans")))
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -111,26 +120,26 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("version"))
     known = docs.where("doc_id IS NOT NULL")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    place = f"doc_id {id_type}, version long"
 
     anchors = (known.select("doc_id", "text").mapInPandas(_anchors, f"anchor long, path long, doc_id {id_type}")
                .groupBy("anchor").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
                                       F.min("path").alias("path"), F.max("path").alias("other_path"))
                .where("source < last").select("anchor", "source", (F.col("path") != F.col("other_path")).alias("branches")))
     anchors = saved(anchors, "repeated-anchors")
-    paths = saved(join_small(known.mapInPandas(_placed_paths, f"{place}, anchor long, first long, n long"), anchors, "anchor")
-                  .where("branches OR source < doc_id").select("doc_id", "version", "anchor", "first", "n", "branches"), "repeated-paths")
-
-    branching = saved(paths.where("branches").groupBy("doc_id", "version")
-                      .agg(F.collect_list(F.struct("anchor", "first", "n")).alias("branching")), "branching-paths")
-    edges = saved(join_small(known, branching, ["doc_id", "version"])
-                  .mapInPandas(_edges, f"{place}, anchor long, edge long, first long"), "open-edges")
+    placed = known.mapInPandas(_placed_paths(key_bits(anchors, "anchor"), key_bits(anchors.where("branches"), "anchor")),
+                               f"doc_id {id_type}, version long, anchor long, first long, n long, edges array<long>")
+    paths = saved(join_small(placed, anchors, "anchor").where("branches OR source < doc_id")
+                  .select("doc_id", "version", "anchor", "first", "n", "branches", F.when(F.col("branches"), F.col("edges")).alias("edges")),
+                  "repeated-paths")
+
+    edges = (paths.where("branches").select("doc_id", "version", "anchor", "first", F.posexplode("edges").alias("i", "edge"))
+             .select("doc_id", "version", "anchor", "edge", (F.col("first") + F.col("i")).alias("first")))
     sources = saved(edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
                     .where("source < last").select("anchor", "edge", "source"), "repeated-edges")
 
     spans = (paths.where("NOT branches").select("doc_id", "version", "first", (F.col("first") + F.col("n") - 1 + WINDOW).alias("end"))
              .unionByName(join_small(edges, sources, ["anchor", "edge"]).where("source < doc_id")
                           .select("doc_id", "version", "first", (F.col("first") + WINDOW).alias("end"))))
-    removed = saved(spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "end")).alias("spans")), "repeated-spans")
+    removed = saved(_merged(spans), "repeated-spans")
     return (join_small(docs, removed, ["doc_id", "version"], "left")
             .select("doc_id", _without(F.col("text"), F.col("spans")).alias("r")).select("doc_id", "r.*"))
