@@ -6,14 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bits for each key, and the most bits of a table: 16 MB, which is what every task may have to hold.
-_PER_KEY, _LEAST, _MOST = 32, 1 << 12, 1 << 27
+# Bits for each key, and the most bits of a table: 8 MB, which the driver builds and every task may have to hold.
+_PER_KEY, _LEAST, _MOST = 8, 1 << 12, 1 << 26
 
 
 class KeyBits:
     """Says of 64-bit hashes whether they may be among the keys: never no for a key, rarely yes for others.
 
-    Beyond 100 million keys the table no longer grows and lets more and more
+    Beyond 8 million keys the table no longer grows and lets more and more
     other hashes pass.  A join afterwards has to decide in any case.
     """
 
