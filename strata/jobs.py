@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import explore, lines, links, loads, quality, reports, trends
+from strata.plans import explore, lines, links, loads, monthly, quality, reports, trends
 from strata.plans.silver import (
     build_silver,
     silver_categories as _silver_categories,
@@ -23,7 +23,7 @@ from strata.plans.silver import (
     silver_sales as _silver_sales,
 )
 from strata.plans.star import LazyStar, build_star
-from strata.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
+from strata.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER
 from strata.session import run_dir
 from strata.sources.raw import LazyTables, raw_table, read_raw_tables
 from strata.sources.warehouse import Warehouse
@@ -47,10 +47,10 @@ def star_schema(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> La
 
 # Silver tables.  Each job replaces its table in the warehouse and returns the stored rows.
 
-def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, table: str, rows: DataFrame, layer: str = SILVER) -> DataFrame:
     warehouse = open_warehouse(spark)
-    warehouse.full_refresh(SILVER, table, rows)
-    return warehouse.table(SILVER, table)
+    warehouse.full_refresh(layer, table, rows)
+    return warehouse.table(layer, table)
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -452,6 +452,16 @@ def product_cost_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.product_cost_bands(star_schema(spark, source_dir))
 
 
+def agg_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by month, country and category with all subtotals, published as a gold table for dashboards."""
+    return _stored(spark, "agg_sales_monthly", monthly.agg_sales_monthly(star_schema(spark, source_dir)), GOLD)
+
+
+def customer_segment_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers moved between the spending segments in each month."""
+    return monthly.customer_segment_moves(star_schema(spark, source_dir))
+
+
 # Order lines and what links the tables.
 
 def margin_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
