@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import explore, lines, links, loads, monthly, quality, reports, trends
+from strata.plans import demand, dependencies, explore, lines, links, loads, monthly, quality, reports, trends
 from strata.plans.silver import (
     build_silver,
     silver_categories as _silver_categories,
@@ -30,6 +30,8 @@ from strata.sources.warehouse import Warehouse
 
 # Snapshot date of the extracts: "today" for every age and recency rule.
 AS_OF = date(2025, 7, 1)
+# First month without orders in the extracts: the one to plan.
+PLANNED_MONTH = date(2025, 4, 1)
 # Session settings: storage folder of the warehouse that jobs write to, and the prefix of its databases.
 WAREHOUSE_DIR = "spark.strata.warehouse.dir"
 WAREHOUSE_NAMESPACE = "spark.strata.warehouse.namespace"
@@ -462,6 +464,12 @@ def customer_segment_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly.customer_segment_moves(star_schema(spark, source_dir))
 
 
+def forecast_product_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of each product forecast for the month after the extracts end, and for the twelve months before."""
+    silver = silver_tables(spark, source_dir)
+    return demand.forecast_product_demand(silver.sales, silver.products, date(2024, 4, 1), PLANNED_MONTH)
+
+
 # Order lines and what links the tables.
 
 def margin_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -498,3 +506,8 @@ def unlinked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP customer numbers without a CRM customer, and whom they may belong to."""
     silver = silver_tables(spark, source_dir)
     return links.unlinked_customers(silver.customers, silver.demographics, silver.locations)
+
+
+def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of each raw table determine others, and how many rows break the rule."""
+    return dependencies.column_dependencies(read_raw_tables(spark, source_dir).by_name())
