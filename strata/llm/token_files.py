@@ -23,7 +23,7 @@ from strata.llm.steps import join_small
 
 # Token ids per record, but for documents that are longer alone.
 RECORD = 2048 * BLOCK
-# Distinct words whose ids a task remembers.
+# Distinct words whose ids a Python process remembers, from one task to the next.
 _REMEMBERED = 500_000
 # ``doc_ids`` are packed 64-bit integers; the first ``n_without_id`` of them stand for NULL.
 _RECORDS = "file int, record int, n_without_id int, doc_ids binary, lengths array<long>, n_tokens long, blocks array<binary>"
@@ -61,6 +61,12 @@ class WordTokenizer:
         return [np.concatenate([*map(self._known.__getitem__, text), end]) for text in words]
 
 
+@lru_cache(maxsize=2)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, with the words that earlier tasks met."""
+    return WordTokenizer(path)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                       doc_id: str = "doc_id", text: str = "text") -> None:
     """Write the ids of every document, in ascending order of ``doc_id``, below ``path``.
@@ -70,7 +76,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     texts.  Ids go up to 65,535.
     """
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, file = WordTokenizer(tokenizer_file), TaskContext.get().partitionId()
+        tokenizer, file = word_tokenizer(tokenizer_file), TaskContext.get().partitionId()
         keys: list[int | None] = []
         ids: list[np.ndarray] = []
         record, size = 0, 0
