@@ -13,6 +13,7 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,15 @@ from strata.schemas import (
     SILVER_SCHEMAS,
     SOURCE_TABLES,
 )
-from strata.sources.extracts import extract_path, read_extract
+from strata.sources.extracts import extract_path, read_extract, read_lines, sort_lines
 from strata.sources.raw import RawTables
 from strata.sources.warehouse import BATCH, Warehouse, audit_frame, audit_row, record_audit
 
 
+# Bronze table of the extract lines that could not be loaded.
+QUARANTINE = "quarantined_lines"
+
+
 class LoadError(RuntimeError):
     """A table failed to load; the audit log holds the details."""
 
@@ -105,6 +110,34 @@ def load_bronze(spark: SparkSession, extract_dir: str, warehouse: Warehouse, mod
     return _finish(warehouse, rows, error, "bronze load")
 
 
+def load_damaged_extracts(spark: SparkSession, extract_dir: str, warehouse: Warehouse,
+                          parallelism: int = len(SOURCE_TABLES)) -> DataFrame:
+    """Land the sound lines of the six CSV extracts in bronze and the damaged ones in quarantine.
+
+    However many lines are damaged, the load goes on.  Every line ends up
+    either in its bronze table or, unchanged and with the reason, in the bronze
+    table ``QUARANTINE``, which is returned: ``table_name``, ``reason``,
+    ``first_field`` and ``line``.  Both are full refreshes.  The audit log counts all
+    lines of a table as read and the sound ones as written.
+    """
+    lines = {t: sort_lines(read_lines(spark, extract_path(extract_dir, t)), BRONZE_SCHEMAS[t]) for t in SOURCE_TABLES}
+    warehouse.ensure_layers()
+    damaged = reduce(DataFrame.unionByName, (bad.select(F.lit(t).alias("table_name"), "*") for t, (_, bad) in lines.items()))
+    warehouse.full_refresh(BRONZE, QUARANTINE, damaged)
+    quarantined = warehouse.table(BRONZE, QUARANTINE)
+    refused = {r["table_name"]: r["count"] for r in quarantined.groupBy("table_name").count().collect()}
+
+    def step(table: str) -> Callable[[], tuple[int, int]]:
+        def load() -> tuple[int, int]:
+            written = warehouse.full_refresh(BRONZE, table, lines[table][0])
+            return written + refused.get(table, 0), written
+        return load
+
+    rows, error = _load_tables(BRONZE, {t: step(t) for t in SOURCE_TABLES}, parallelism)
+    _finish(warehouse, rows, error, "bronze load")
+    return quarantined
+
+
 def _silver_builders(as_of: date, loaded_at: datetime):
     return {
         CUSTOMERS: lambda df: silver_customers(df, loaded_at),

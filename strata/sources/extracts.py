@@ -8,7 +8,8 @@ spelling does not matter, and padding inside fields is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
@@ -35,7 +36,6 @@ CSV_READ_OPTIONS = {
 }
 
 
-
 def case_blind_glob(relative: str) -> str:
     """A glob that matches ``relative`` whatever the case of its letters.
 
@@ -68,3 +68,42 @@ def read_extract(
         reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
     return reader.schema(schema).csv(path)
 
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines of an extract as they stand in its files, in one column ``line``.
+
+    Each file's header is skipped, and so are blank lines, as in ``read_extract``.
+    """
+    # Lines are read as a single field.  One that contains the separator all the same is kept whole by Spark as malformed.
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("sep", "\x01").option("columnNameOfCorruptRecord", "whole")
+    return reader.schema("line string, whole string").csv(path).select(F.coalesce("whole", "line").alias("line"))
+
+
+def _parsed(text: Column, schema: str) -> Column:
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "enforceSchema")}
+    return F.from_csv(text, schema, options | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"})
+
+
+def _columns(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def sort_lines(lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the sound lines, and the damaged lines with the reason.
+
+    A line is damaged if it hasn't one field for each column of ``schema``
+    (reason ``field_count``), or else if a field that isn't empty can't be read
+    as its column's type (reason: the first such column).  Damaged lines come
+    as ``reason``, ``first_field`` and ``line``, repeated ones each time.
+    """
+    fields = F.split("line", ",", -1)
+    complete = F.size(fields) == len(schema)
+    row = F.when(complete, _parsed(F.col("line"), f"{_columns(schema)}, malformed string"))
+    parsed = lines.withColumn("row", row)
+    sound = F.col("row").isNotNull() & F.col("row.malformed").isNull()
+    unreadable = [
+        F.when((fields[i] != "") & _parsed(fields[i], _columns(T.StructType([f])))[f.name].isNull(), F.lit(f.name))
+        for i, f in enumerate(schema.fields) if not isinstance(f.dataType, T.StringType)]
+    reason = F.when(~complete, F.lit("field_count")).otherwise(F.coalesce(*unreadable, F.lit(None).cast("string")))
+    return (parsed.where(sound).select(*[F.col("row")[f.name].alias(f.name) for f in schema.fields]),
+            parsed.where(~sound).select(reason.alias("reason"), fields[0].alias("first_field"), "line"))
