@@ -1,16 +1,18 @@
-"""Adaptive range coder for token ids that works on many blocks at once.
+"""Adaptive context-mixing range coder for token ids that works on many blocks at once.
 
 Each block is coded on its own, from a fresh model, so any block can be read
 without the others.  The coder takes one id of every block per step and keeps
 the models and coder states of all blocks in arrays; Python's cost per step is
 then shared by hundreds of blocks.
 
-Ids are predicted at three orders.  For order 2 and order 1, a table remembers
-the id that last followed the same two ids or one id.  How often each of them
-was right lately, given whether they agree, sets the odds with which they are
-mixed against order 0: the block's own frequencies of the ids' upper bits.
+Ids are predicted at three orders.  For order 2 and order 1, a block remembers
+the id that last followed the same two ids or one id, and how often in a row
+that guess was right.  Order 0 is how frequent each id is in all blocks that are
+coded together; these frequencies are stored once, beside the blocks.  The
+odds with which the three are mixed adapt within each block, apart for agreeing
+and differing guesses and for each of their records of success.
 
-A block is laid out as 4 bytes ``RIC1``, the number of ids, the CRC-32 of the
+A block is laid out as 4 bytes ``RIC2``, the number of ids, the CRC-32 of the
 ids and the coded 32-bit words, all numbers little-endian and unsigned.
 """
 
@@ -21,52 +23,70 @@ import zlib
 import numpy as np
 
 BLOCK = 1024
-MAGIC = b"RIC1"
-_SLOTS = 512
+MAGIC = b"RIC2"
+_SLOT_BITS = 9
 _LOW = np.uint64(0xFFFFFFFF)
 _WORD = np.uint64(32)
 # Outcomes of the mixing step: the order-2 guess, the order-1 guess, or neither.
 _BY_ORDER_2, _BY_ORDER_1, _NEW = 0, 1, 2
+# Longest run of right guesses that is told apart, and the counts that each situation starts from.
+_TRUST = 3
+_FIRST_ODDS = (1, 1, 14)
+_STEP, _MOST = 16, 4096
 
 
-class _Model:
-    """Predictions and frequencies of ``n`` blocks, in the state after the ids seen so far."""
+class Frequencies:
+    """How often each id occurs: the order-0 prediction that blocks share."""
 
-    def __init__(self, n: int) -> None:
-        self.rows = np.arange(n)
-        self.seen_2 = np.zeros((n, _SLOTS), np.uint32)
-        self.seen_1 = np.zeros((n, _SLOTS), np.uint32)
-        # Counts of the mixing outcomes, apart for agreeing and differing guesses.
-        self.outcomes = np.ones((n, 2, 3), np.int64)
-        self.outcomes[:, :, _NEW] = 8
-        self.high = np.ones((n, 16), np.int64)
-        self.low = np.ones((n, 16, 16), np.int64)
+    def __init__(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.ids = ids.astype(np.uint32)
+        self.upto = np.concatenate([[0], np.cumsum(counts, dtype=np.uint64)]).astype(np.uint64)
+
+    @classmethod
+    def of(cls, blocks: list[np.ndarray]) -> Frequencies:
+        return cls(*np.unique(np.concatenate([np.array([], np.uint32), *blocks]), return_counts=True))
+
+    def packed(self) -> bytes:
+        return zlib.compress(np.concatenate([np.diff(self.ids, prepend=np.uint32(0)), np.diff(self.upto)]).astype("<u4").tobytes())
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> Frequencies:
+        steps, counts = np.frombuffer(zlib.decompress(packed), "<u4").reshape(2, -1)
+        return cls(np.cumsum(steps, dtype=np.uint32), counts)
+
+
+class _Model:
+    """What each of ``n`` blocks remembers.  Ids are counted from 0 in order of size; ``nothing`` stands for no guess."""
+
+    def __init__(self, n: int, nothing: int) -> None:
+        self.seen_2, self.seen_1 = (np.full(n << _SLOT_BITS, nothing, np.uint32) for _ in range(2))
+        self.trust_2, self.trust_1 = (np.zeros(n << _SLOT_BITS, np.uint8) for _ in range(2))
+        self.first_slot = np.arange(n) << _SLOT_BITS
+        self.situations = 2 * (_TRUST + 1) ** 2
+        self.odds = np.tile(np.array(_FIRST_ODDS, np.uint64), (n * self.situations, 1))
         self.last = np.zeros(n, np.uint32)
-        self.slot_2 = np.zeros(n, np.int64)
-        self.slot_1 = np.zeros(n, np.int64)
-
-    def guesses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Order-2 guess, order-1 guess, and whether they differ."""
-        two, one = self.seen_2[rows, self.slot_2[rows]], self.seen_1[rows, self.slot_1[rows]]
-        return two, one, (two != one).astype(np.int64)
-
-    @staticmethod
-    def count(table: np.ndarray, at: tuple[np.ndarray, ...], step: int, most: int) -> None:
-        """Add to the counts of one outcome per block, and halve a block's counts that get too large."""
-        table[at] += step
-        full = table[at] > most
-        if full.any():
-            rows = tuple(x[full] for x in at[:-1])
-            table[rows] = (table[rows] + 1) >> 1
-
-    def learn(self, rows: np.ndarray, ids: np.ndarray) -> None:
-        """Remember which ids followed which, and move on."""
-        self.seen_2[rows, self.slot_2[rows]] = ids
-        self.seen_1[rows, self.slot_1[rows]] = ids
-        self.slot_1[rows] = (ids * np.uint32(2654435761)) >> np.uint32(23)
-        pair = ids * np.uint32(2654435761) + self.last[rows] * np.uint32(2246822519)
-        self.slot_2[rows] = (pair ^ (pair >> np.uint32(15))) >> np.uint32(23) & np.uint32(_SLOTS - 1)
-        self.last[rows] = ids
+        self.slot_2, self.slot_1 = self.first_slot.copy(), self.first_slot.copy()
+
+    def guess(self, m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Guesses of order 2 and order 1 for the first ``m`` blocks, and where the odds between them are kept."""
+        at_2, at_1 = self.slot_2[:m], self.slot_1[:m]
+        two, one = self.seen_2[at_2], self.seen_1[at_1]
+        situation = ((two != one) * (_TRUST + 1) + self.trust_2[at_2]) * (_TRUST + 1) + self.trust_1[at_1]
+        return two, one, np.arange(m) * self.situations + situation
+
+    def learn(self, m: int, now: np.ndarray, two: np.ndarray, one: np.ndarray, odds_at: np.ndarray, outcome: np.ndarray) -> None:
+        """Adapt the odds, remember which ids followed which, and move on."""
+        self.odds[odds_at, outcome] += np.uint64(_STEP)
+        full = odds_at[self.odds[odds_at, outcome] > _MOST]
+        self.odds[full] = (self.odds[full] + np.uint64(1)) >> np.uint64(1)
+        for seen, trust, at, guess in ((self.seen_2, self.trust_2, self.slot_2[:m], two), (self.seen_1, self.trust_1, self.slot_1[:m], one)):
+            trust[at] = np.where(guess == now, np.minimum(trust[at] + 1, _TRUST), 0)
+            seen[at] = now
+        shift = np.uint32(32 - _SLOT_BITS)
+        mixed = (now + np.uint32(1)) * np.uint32(2654435761)
+        self.slot_1[:m] = self.first_slot[:m] + (mixed >> shift)
+        self.slot_2[:m] = self.first_slot[:m] + (((mixed ^ self.last[:m]) * np.uint32(2246822519)) >> shift)
+        self.last[:m] = now
 
 
 class _Coder:
@@ -76,11 +96,11 @@ class _Coder:
         self.low = np.zeros(n, np.uint64)
         self.size = np.full(n, 0xFFFFFFFFFFFFFFFF, np.uint64)
 
-    def narrow(self, rows: np.ndarray, unit: np.ndarray, start: np.ndarray, width: np.ndarray) -> np.ndarray:
+    def narrow(self, rows: np.ndarray | slice, unit: np.ndarray, start: np.ndarray, width: np.ndarray) -> np.ndarray:
         """Shrink the intervals to a part; returns the blocks that are due to pass on 32 bits."""
-        self.low[rows] += unit * start.astype(np.uint64)
-        self.size[rows] = unit * width.astype(np.uint64)
-        due = rows[self.size[rows] <= _LOW]
+        self.low[rows] += unit * start
+        self.size[rows] = unit * width
+        due = np.flatnonzero(self.size <= _LOW)
         low, size = self.low[due], self.size[due]
         # An interval across a 32-bit boundary is cut at the boundary, so no carry can follow.
         across = (low >> _WORD) != ((low + size) >> _WORD)
@@ -92,124 +112,106 @@ class _Coder:
         self.size[due] <<= _WORD
 
 
-def _part(counts: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, width and total of each row's symbol among its counts."""
-    upto = np.cumsum(counts, axis=1)
-    rows = np.arange(len(counts))
-    width = counts[rows, symbol]
-    return upto[rows, symbol] - width, width, upto[:, -1]
+def _part(odds: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and width of each row's outcome among its odds."""
+    start = np.where(outcome == _BY_ORDER_2, np.uint64(0), odds[:, 0] + np.where(outcome == _NEW, odds[:, 1], np.uint64(0)))
+    return start, odds[np.arange(len(odds)), outcome]
+
+
+def _longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which the blocks that still have ids always come first, and how many they are at each step."""
+    order = np.argsort(-lengths, kind="stable")
+    steps = np.arange(int(lengths.max(initial=0)))
+    return order, len(lengths) - np.searchsorted(np.sort(lengths), steps, "right")
 
 
-def _pad(blocks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def encode_blocks(blocks: list[np.ndarray], frequencies: Frequencies) -> list[bytes]:
+    """Code every block of unsigned 32-bit ids on its own.  ``frequencies`` has to know all ids."""
     lengths = np.array([len(b) for b in blocks], np.int64)
-    ids = np.zeros((len(blocks), int(lengths.max(initial=0))), np.uint32)
-    for row, block in zip(ids, blocks):
-        row[:len(block)] = block
-    return ids, lengths
-
-
-def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
-    """Code every block of ids (0 to 65,535) on its own."""
-    if any(len(b) and int(b.max()) > 0xFFFF for b in blocks):
-        raise ValueError("ids above 65,535 are not supported")
-    ids, lengths = _pad(blocks)
-    n = len(blocks)
-    model, coder = _Model(n), _Coder(n)
-    # Three parts of an id can pass on a word each; two more end the block.
-    words = np.zeros((n, 3 * ids.shape[1] + 2), np.uint32)
+    order, active = _longest_first(lengths)
+    n, upto = len(blocks), frequencies.upto
+    # One row for each step, so that a step's ids lie side by side.
+    ids = np.zeros((len(active), n), np.uint32)
+    for column, i in enumerate(order):
+        ids[:lengths[i], column] = np.searchsorted(frequencies.ids, blocks[i])
+    model, coder = _Model(n, len(frequencies.ids)), _Coder(n)
+    # Both parts of an id can pass on a word each; two more end the block.
+    words = np.zeros((n, 2 * len(active) + 2), np.uint32)
     used = np.zeros(n, np.int64)
 
-    def code(rows: np.ndarray, start: np.ndarray, width: np.ndarray, total: np.ndarray) -> None:
-        due = coder.narrow(rows, coder.size[rows] // total.astype(np.uint64), start, width)
+    def code(rows: np.ndarray | slice, start: np.ndarray, width: np.ndarray, total: np.ndarray | np.uint64) -> None:
+        due = coder.narrow(rows, coder.size[rows] // total, start, width)
         words[due, used[due]] = coder.low[due] >> _WORD
         used[due] += 1
         coder.shift(due)
 
-    for step in range(ids.shape[1]):
-        rows = np.flatnonzero(lengths > step)
-        now = ids[rows, step]
-        two, one, differ = model.guesses(rows)
+    for now, m in zip(ids, active):
+        now = now[:m]
+        two, one, odds_at = model.guess(m)
         outcome = np.where(now == two, _BY_ORDER_2, np.where(now == one, _BY_ORDER_1, _NEW))
-        code(rows, *_part(model.outcomes[rows, differ], outcome))
-        model.count(model.outcomes, (rows, differ, outcome), 24, 4096)
-        new = outcome == _NEW
-        if new.any():
-            open_, upper, value = rows[new], (now[new] >> 12).astype(np.int64), now[new].astype(np.int64)
-            lower = (value >> 8) & 15
-            code(open_, *_part(model.high[open_], upper))
-            start, width, total = _part(model.low[open_, upper], lower)
-            code(open_, start * 256 + width * (value & 255), width, total * 256)
-            model.count(model.high, (open_, upper), 24, 8192)
-            model.count(model.low, (open_, upper, lower), 24, 8192)
-        model.learn(rows, now)
+        odds = model.odds[odds_at]
+        code(slice(m), *_part(odds, outcome), odds.sum(axis=1))
+        new = np.flatnonzero(outcome == _NEW)
+        start = upto[now[new]]
+        code(new, start, upto[now[new] + 1] - start, upto[-1])
+        model.learn(m, now, two, one, odds_at, outcome)
     for _ in range(2):
-        words[model.rows, used] = coder.low >> _WORD
+        words[np.arange(n), used] = coder.low >> _WORD
         used += 1
         coder.low <<= _WORD
-    return [MAGIC + np.array([len(b), zlib.crc32(b.astype("<u4").tobytes())], "<u4").tobytes() + w[:k].astype("<u4").tobytes()
-            for b, w, k in zip(blocks, words, used)]
+    coded = [b""] * n
+    for row, i in enumerate(order):
+        head = np.array([lengths[i], zlib.crc32(blocks[i].astype("<u4").tobytes())], "<u4")
+        coded[i] = MAGIC + head.tobytes() + words[row, :used[row]].astype("<u4").tobytes()
+    return coded
 
 
-def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
+def decode_blocks(coded: list[bytes], frequencies: Frequencies) -> list[np.ndarray]:
     """The ids of every block; raises ValueError where a block is damaged."""
     if any(c[:4] != MAGIC or len(c) < 12 or len(c) % 4 for c in coded):
         raise ValueError("not a block of coded ids")
-    heads = [np.frombuffer(c, "<u4", 2, 4) for c in coded]
-    words, _ = _pad([np.frombuffer(c, "<u4", offset=12) for c in coded])
-    words = np.pad(words, ((0, 0), (0, 4)))
-    lengths = np.array([int(h[0]) for h in heads], np.int64)
-    n = len(coded)
-    ids = np.zeros((n, int(lengths.max(initial=0))), np.uint32)
-    model, coder = _Model(n), _Coder(n)
+    heads = np.array([np.frombuffer(c, "<u4", 2, 4) for c in coded], np.int64).reshape(-1, 2)
+    order, active = _longest_first(heads[:, 0])
+    n, upto = len(coded), frequencies.upto
+    words = np.zeros((n, max(map(len, coded), default=12) // 4 + 1), np.uint32)
+    for row, i in enumerate(order):
+        found = np.frombuffer(coded[i], "<u4", offset=12)
+        words[row, :len(found)] = found
+    ids = np.zeros((len(active), n), np.uint32)
+    model, coder = _Model(n, len(frequencies.ids)), _Coder(n)
     value = (words[:, 0].astype(np.uint64) << _WORD) | words[:, 1]
     used = np.full(n, 2, np.int64)
 
-    def target(rows: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def target(rows: np.ndarray | slice, total: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
         """The size of one count, and the count that the coded value points at."""
-        unit = coder.size[rows] // total.astype(np.uint64)
-        return unit, np.minimum((value[rows] - coder.low[rows]) // unit, total.astype(np.uint64) - np.uint64(1)).astype(np.int64)
+        unit = coder.size[rows] // total
+        return unit, np.minimum((value[rows] - coder.low[rows]) // unit, total - np.uint64(1))
 
-    def take(rows: np.ndarray, unit: np.ndarray, start: np.ndarray, width: np.ndarray) -> None:
+    def take(rows: np.ndarray | slice, unit: np.ndarray, start: np.ndarray, width: np.ndarray) -> None:
         due = coder.narrow(rows, unit, start, width)
         value[due] = (value[due] << _WORD) | words[due, np.minimum(used[due], words.shape[1] - 1)]
         used[due] += 1
         coder.shift(due)
 
-    def symbol(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        upto = np.cumsum(counts, axis=1)
-        unit, at = target(rows, upto[:, -1])
-        found = (upto <= at[:, None]).sum(axis=1)
-        every = np.arange(len(rows))
-        width = counts[every, found]
-        take(rows, unit, upto[every, found] - width, width)
-        return found
-
-    for step in range(ids.shape[1]):
-        rows = np.flatnonzero(lengths > step)
-        two, one, differ = model.guesses(rows)
-        outcome = symbol(rows, model.outcomes[rows, differ])
-        model.count(model.outcomes, (rows, differ, outcome), 24, 4096)
+    for step, m in enumerate(active):
+        two, one, odds_at = model.guess(m)
+        odds = model.odds[odds_at]
+        unit, at = target(slice(m), odds.sum(axis=1))
+        outcome = (at >= odds[:, 0]).astype(np.int64) + (at >= odds[:, 0] + odds[:, 1])
+        take(slice(m), unit, *_part(odds, outcome))
         now = np.where(outcome == _BY_ORDER_2, two, one)
-        new = outcome == _NEW
-        if new.any():
-            open_ = rows[new]
-            upper = symbol(open_, model.high[open_])
-            counts = model.low[open_, upper]
-            upto = np.cumsum(counts, axis=1)
-            unit, at = target(open_, upto[:, -1] * 256)
-            lower = (upto * 256 <= at[:, None]).sum(axis=1)
-            every = np.arange(len(open_))
-            width = counts[every, lower]
-            before = (upto[every, lower] - width) * 256
-            rest = np.minimum((at - before) // width, 255)
-            take(open_, unit, before + width * rest, width)
-            model.count(model.high, (open_, upper), 24, 8192)
-            model.count(model.low, (open_, upper, lower), 24, 8192)
-            now[new] = (upper << 12) | (lower << 8) | rest
-        model.learn(rows, now.astype(np.uint32))
-        ids[rows, step] = now
-    blocks = [row[:k] for row, k in zip(ids, lengths)]
-    for block, head in zip(blocks, heads):
-        if zlib.crc32(block.astype("<u4").tobytes()) != int(head[1]):
+        new = np.flatnonzero(outcome == _NEW)
+        unit, at = target(new, upto[-1])
+        found = np.searchsorted(upto, at, "right") - 1
+        take(new, unit, upto[found], upto[found + 1] - upto[found])
+        now[new] = found
+        model.learn(m, now, two, one, odds_at, outcome)
+        ids[step, :m] = now
+    blocks = [np.array([], np.uint32)] * n
+    # A damaged block can claim a guess where there is none; that reads as 0.
+    known = np.append(frequencies.ids, np.uint32(0))
+    for row, i in enumerate(order):
+        blocks[i] = known[ids[:heads[i, 0], row]]
+        if zlib.crc32(blocks[i].astype("<u4").tobytes()) != heads[i, 1]:
             raise ValueError("checksum of a block of ids does not match")
     return blocks

@@ -1,8 +1,8 @@
 """Write a corpus as files of compressed token ids in document order, and read them back.
 
 A file is a Parquet table of records.  A record holds whole documents: their
-ids and lengths, and their token ids cut into independently coded blocks
-(``range_coder``).  Spark writes the records, so a lost task leaves nothing
+ids and lengths, how frequent each token id is in them, and their token ids cut
+into independently coded blocks (``range_coder``).  Spark writes the records, so a lost task leaves nothing
 half-written, and the files can lie in any store that Spark reads.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.range_coder import BLOCK, decode_blocks, encode_blocks
+from strata.llm.range_coder import BLOCK, Frequencies, decode_blocks, encode_blocks
 from strata.llm.steps import join_small
 
 # Token ids per record, but for documents that are longer alone.
@@ -26,7 +27,7 @@ RECORD = 2048 * BLOCK
 # Distinct words whose ids a Python process remembers, from one task to the next.
 _REMEMBERED = 500_000
 # ``doc_ids`` are packed 64-bit integers; the first ``n_without_id`` of them stand for NULL.
-_RECORDS = "file int, record int, n_without_id int, doc_ids binary, lengths array<long>, n_tokens long, blocks array<binary>"
+_RECORDS = "file int, record int, n_without_id int, doc_ids binary, lengths array<long>, n_tokens long, frequencies binary, blocks array<binary>"
 
 
 @lru_cache(maxsize=2)
@@ -46,19 +47,39 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = _tokenizer(path)
-        self._known: dict[bytes, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._number: dict[bytes, int] = {}
+        # Word number i has the ids from _ends[i - 1] to _ends[i].
+        self._ids, self._ends = np.array([], np.uint32), np.array([], np.int64)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words, joined by spaces, in one call; each id belongs to the word that it starts in."""
+        texts = [w.decode() for w in words]
+        found = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        word_ends = np.cumsum([len(t) + 1 for t in texts])
+        starts = np.array([start for start, _ in found.offsets], np.int64)
+        self._ends = np.concatenate([self._ends, len(self._ids) + np.searchsorted(starts, word_ends)])
+        self._ids = np.concatenate([self._ids, np.array(found.ids, np.uint32)])
+        self._number.update(zip(words, range(len(self._number), len(self._number) + len(words))))
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text, followed by ``end_id``."""
         words = [(t or "").encode().split() for t in texts]
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        new = list({w for text in words for w in text if w not in self._known})
-        # One by one: a batch call would start threads beside Spark's own tasks.
-        for word in new:
-            self._known[word] = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32)
+        if len(self._number) > _REMEMBERED:
+            self._forget()
+        new = set(chain.from_iterable(words)).difference(self._number)
+        if new:
+            self._learn(list(new))
+        numbers = np.fromiter(map(self._number.__getitem__, chain.from_iterable(words)), np.int64)
+        ends = self._ends[numbers]
+        begins = np.where(numbers > 0, self._ends[numbers - 1], 0) if len(numbers) else ends
+        upto = np.concatenate([[0], np.cumsum(ends - begins)])
+        ids = self._ids[np.repeat(begins - upto[:-1], ends - begins) + np.arange(upto[-1])]
+        bounds = upto[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])]
         end = np.array([end_id], np.uint32)
-        return [np.concatenate([*map(self._known.__getitem__, text), end]) for text in words]
+        return [np.concatenate([ids[a:b], end]) for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -73,7 +94,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     Each document ends with ``end_id``; one without text has that id only.
     Rows with a NULL id come first, rows with the same id in order of their
-    texts.  Ids go up to 65,535.
+    texts.
     """
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, file = word_tokenizer(tokenizer_file), TaskContext.get().partitionId()
@@ -83,11 +104,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         def packed() -> pd.DataFrame:
             every = np.concatenate(ids)
-            blocks = encode_blocks([every[i:i + BLOCK] for i in range(0, len(every), BLOCK)])
+            blocks = [every[i:i + BLOCK] for i in range(0, len(every), BLOCK)]
+            frequencies = Frequencies.of(blocks)
             return pd.DataFrame({"file": [file], "record": [record],
                                  "n_without_id": [keys.count(None)],
                                  "doc_ids": [np.array([k or 0 for k in keys], np.int64).tobytes()], "lengths": [[len(x) for x in ids]],
-                                 "n_tokens": [len(every)], "blocks": [blocks]})
+                                 "n_tokens": [len(every)], "frequencies": [frequencies.packed()], "blocks": [encode_blocks(blocks, frequencies)]})
 
         for batch in batches:
             for lo in range(0, len(batch), 200):
@@ -122,7 +144,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids = np.concatenate(decode_blocks(list(row.blocks))).astype("<u4")
+                ids = np.concatenate(decode_blocks(list(row.blocks), Frequencies.unpacked(row.frequencies))).astype("<u4")
                 ends = np.cumsum(row.lengths)
                 starts = ends - row.lengths
                 doc_ids = pd.array(np.frombuffer(row.doc_ids, np.int64), "Int64")

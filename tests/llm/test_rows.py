@@ -57,19 +57,60 @@ def test_bpe_decodes_to_the_same_bytes(text):
         assert ids.tolist() == split.encode_ordinary(text or "")
 
 
-@settings(max_examples=30, deadline=None)
-@given(st.lists(st.lists(st.integers(0, 65_535) | st.integers(0, 3), max_size=200), min_size=1, max_size=5))
+def _coded_and_back(blocks):
+    frequencies = range_coder.Frequencies.of(blocks)
+    coded = range_coder.encode_blocks(blocks, frequencies)
+    return coded, range_coder.decode_blocks(coded, range_coder.Frequencies.unpacked(frequencies.packed()))
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 3), max_size=200), max_size=5))
 def test_range_coder_round_trip(blocks):
     blocks = [np.array(b, np.uint32) for b in blocks]
-    decoded = range_coder.decode_blocks(range_coder.encode_blocks(blocks))
-    assert all(np.array_equal(a, b) for a, b in zip(blocks, decoded))
+    _, decoded = _coded_and_back(blocks)
+    assert len(blocks) == len(decoded) and all(np.array_equal(a, b) for a, b in zip(blocks, decoded))
+
+
+def test_range_coder_beats_general_compression():
+    """Ids drawn like words: few frequent ones, many rare ones, and phrases that come again."""
+    random = np.random.default_rng(1)
+    ids = np.minimum(random.zipf(1.3, 40 * range_coder.BLOCK), 40_000).astype(np.uint32)
+    phrase = random.integers(0, 40_000, 12, np.uint32)
+    for at in random.integers(0, len(ids) - 12, 500):
+        ids[at:at + 12] = phrase
+    blocks = np.split(ids, 40)
+    coded, decoded = _coded_and_back(blocks)
+    assert np.array_equal(np.concatenate(decoded), ids)
+    size = sum(map(len, coded)) + len(range_coder.Frequencies.of(blocks).packed())
+    assert size < 0.9 * sum(len(zlib.compress(b.astype("<u2").tobytes(), 9)) for b in blocks)
+
+
+def test_range_coder_reads_blocks_alone():
+    blocks = [np.arange(i, 300, dtype=np.uint32) for i in range(3)]
+    frequencies = range_coder.Frequencies.of(blocks)
+    coded = range_coder.encode_blocks(blocks, frequencies)
+    assert all(np.array_equal(range_coder.decode_blocks([c], frequencies)[0], b) for c, b in zip(coded, blocks))
 
 
 def test_range_coder_finds_damage():
-    coded = bytearray(range_coder.encode_blocks([np.arange(500, dtype=np.uint32)])[0])
-    coded[200] ^= 1
-    with pytest.raises(ValueError, match="checksum"):
-        range_coder.decode_blocks([bytes(coded)])
+    ids = np.arange(500, dtype=np.uint32)
+    frequencies = range_coder.Frequencies.of([ids])
+    coded = range_coder.encode_blocks([ids], frequencies)[0]
+    for at in range(12, len(coded) - 8, 7):
+        damaged = bytearray(coded)
+        damaged[at] ^= 1
+        with pytest.raises(ValueError, match="checksum"):
+            range_coder.decode_blocks([bytes(damaged)], frequencies)
+
+
+def test_word_tokenizer_equals_whole_texts():
+    word_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up: accents, wide and joined characters, and strings that look like special tokens.
+    texts = ["a b  c é éx 😀😀ok <s> </s> [UNK] ﬁ İ", None, "", "\u3000", "a\x00b \x1cq", "中文 字符测试。x", "x\u0085y a  ", "́ ́x a b"]
+    tokenizer = token_files.WordTokenizer(word_file)
+    for part in (texts[:4], texts[4:], texts):
+        for text, ids in zip(part, tokenizer.encode(part, 1)):
+            assert ids.tolist() == [*token_files._tokenizer(word_file).encode(text or "", add_special_tokens=False).ids, 1]
 
 
 def test_token_files_keep_order_and_odd_rows(spark):
