@@ -29,8 +29,9 @@ ROUNDS = 3
 # A pattern needs this many different seeds, and this score, to vouch for other tokens.
 MIN_SEEDS = 5
 MIN_SCORE = 0.8
-# Characters before a span in which its two words of context are looked for.
-CONTEXT = 80
+# The two words before a span, and the number of characters that mostly hold them and are searched first.
+_TWO_WORDS = r"\S++\s++\S++\s*+$"
+_NEAR = 80
 
 # Runs are matched whole and never given back, and a match can't start inside a
 # run that failed, so the time is linear in the text's length.  \G is the end of
@@ -71,6 +72,13 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _context(piece: Column) -> Column:
+    """The end of a piece of text, from its last two words on, however long they are."""
+    near = F.right(piece, F.lit(_NEAR))
+    return (F.when((F.length(piece) <= _NEAR) | near.rlike(rf"\s{_TWO_WORDS}"), near)
+            .otherwise(F.regexp_extract(piece, rf"(?<!\S){_TWO_WORDS}", 0)))
+
+
 def _no_spans() -> Column:
     return F.expr("cast(array() AS array<struct<start:int,end:int,kind:string,value:string,before:string>>)")
 
@@ -94,7 +102,7 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
         end = state["at"] + F.length(piece)
         span = F.struct(state["at"].alias("start"), end.alias("end"), F.lit(kind).alias("kind"), piece.alias("value"),
                         state["before"].alias("before"))
-        return F.struct(end.alias("at"), F.when(state["is_match"], F.lit("")).otherwise(F.right(piece, F.lit(CONTEXT))).alias("before"),
+        return F.struct(end.alias("at"), F.when(state["is_match"], F.lit("")).otherwise(_context(piece)).alias("before"),
                         (~state["is_match"]).alias("is_match"),
                         F.when(state["is_match"] & _valid(kind, piece), F.concat(state["found"], F.array(span)))
                         .otherwise(state["found"]).alias("found"))

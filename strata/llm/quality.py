@@ -27,8 +27,8 @@ from strata.llm.words import RangeHash, mix, portions, split_words, window_start
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# Groups with fewer documents use the limits of their language, then of all documents.
-MIN_GROUP = 200
+# Weight of a language's limits in those of its sources, and of all documents' limits in those of a language, in documents.
+WIDER_WEIGHT = 200
 # Neighbouring bucket limits differ by this factor, so quantiles are right to about 1 %.
 BUCKET_RATIO = 1.02
 # A signal is an outlier this many interquartile ranges beyond the quartiles.
@@ -93,11 +93,21 @@ def _limits(buckets: DataFrame, keys: list[str]) -> DataFrame:
                                    (F.col("q3") + F.col("reach")).alias("high"))))).alias("limits")))
 
 
+def _blended(limits: Column, n: Column, wider: Column) -> Column:
+    """The limits of ``n`` documents, averaged with those of a wider group that weighs ``WIDER_WEIGHT`` documents."""
+    def average(signal: Column, own: Column) -> Column:
+        return F.struct(*[((own[end] * n + wider[signal][end] * WIDER_WEIGHT) / (n + WIDER_WEIGHT)).alias(end) for end in ("low", "high")])
+
+    return F.transform_values(limits, average)
+
+
 def adaptive_limits(measured: DataFrame, keys: tuple[str, str] = ("lang", "source")) -> DataFrame:
     """One row per group with the map ``limits``: signal to its lowest and highest normal value.
 
     ``measured`` has the group's key columns and one column per signal.  A NULL
-    key is a group of its own.  Documents with a NULL signal don't count.
+    key is a group of its own.  Documents with a NULL signal don't count.  The
+    fewer documents a group has, the more its limits follow those of its
+    language, and these in turn those of all documents.
     """
     lang, source = keys
     signals = F.explode(F.map_from_arrays(F.array(*[F.lit(s) for s in SIGNALS]), F.array(*SIGNALS)))
@@ -113,9 +123,8 @@ def adaptive_limits(measured: DataFrame, keys: tuple[str, str] = ("lang", "sourc
         F.col("lang").alias("of_lang"), F.col("total").alias("lang_total"), F.col("limits").alias("lang_limits"))
     overall = _limits(everything, ["corpus"]).select("corpus", F.col("limits").alias("all_limits"))
     return (own.join(by_lang, own["lang"].eqNullSafe(by_lang["of_lang"])).join(overall, "corpus")
-            .select("lang", "source", F.when(F.col("total") >= MIN_GROUP, F.col("limits"))
-                    .when(F.col("lang_total") >= MIN_GROUP, F.col("lang_limits"))
-                    .otherwise(F.col("all_limits")).alias("limits")))
+            .withColumn("lang_limits", _blended(F.col("lang_limits"), F.col("lang_total"), F.col("all_limits")))
+            .select("lang", "source", _blended(F.col("limits"), F.col("total"), F.col("lang_limits")).alias("limits")))
 
 
 def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -30,8 +30,6 @@ from strata.llm.words import portions
 
 # Most labelled texts that the model is fitted on; two thirds set the word scores, the rest the curve.
 SAMPLE = 30_000
-# Most words and word beginnings with a score of their own, the surest first.
-MODEL_SIZE = 50_000
 PREFIXES = (3, 4, 5, 6)
 # A form tells something only if its log-odds lie this many standard errors from 0.
 MIN_CERTAINTY = 3.5
@@ -182,7 +180,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     toxic, clean = F.col("toxic") + PRIOR * share, F.col("clean") + PRIOR * (1 - share)
     odds = F.log(toxic / clean) - float(np.log(share / (1 - share)))
     rows = (counts.select("form", odds.alias("score"), (odds / F.sqrt(1 / toxic + 1 / clean)).alias("certainty"))
-            .where(F.abs("certainty") >= MIN_CERTAINTY).orderBy(F.abs("certainty").desc(), "form").limit(MODEL_SIZE).collect())
+            .where(F.abs("certainty") >= MIN_CERTAINTY).collect())
     model = ToxicityModel({r["form"]: (r["score"], r["certainty"]) for r in rows}, drift=drift)
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -184,3 +184,12 @@ def test_luhn(spark):
     rows = personal_data(_docs(spark, ["4111 1111 1111 1111", "4111 1111 1111 1112"])).orderBy("doc_id").collect()
     assert [len(r["spans"]) for r in rows] == [1, 0]
     assert re.fullmatch(r"[0-9 ]+", rows[0]["spans"][0]["value"])
+
+
+def test_long_words_are_context_too(spark):
+    """Made-up phone numbers teach the phrase, which then introduces a number without the format."""
+    word = "very" * 40
+    texts = [f"so call {word}   {' ' * 90}+4930123456{i:02d} now" for i in range(8)] + [f"so call {word} 77123456 now", "so call me 88123456 now"]
+    rows = {r["doc_id"]: [(s["kind"], s["value"]) for s in r["spans"]] for r in personal_data(_docs(spark, texts)).collect()}
+    assert all([kind for kind, _ in rows[i]] == ["phone"] for i in range(8))
+    assert rows[8] == [("context", "77123456")] and rows[9] == []
