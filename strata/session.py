@@ -71,7 +71,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "(for example an object-store or HDFS path) before running"
             )
         configured = tempfile.mkdtemp(prefix="strata-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if ctx is not None and not ctx.getCheckpointDir():
         ctx.setCheckpointDir(configured)
     return configured.rstrip("/")
