@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 
 from strata import jobs
+from strata.plans import dependencies
 from strata.plans.demand import forecast_product_demand
 from strata.plans.dependencies import column_dependencies
 
@@ -40,6 +41,16 @@ def test_rules_match_all_column_sets(spark, percent):
     assert sorted(tuple(r)[1:] for r in found.collect()) == sorted(_expected("abcde", rows, percent))
 
 
+@pytest.mark.parametrize("task_rows", [3, 30])
+def test_rules_do_not_depend_on_how_rows_are_dealt(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(dependencies, "_TASK_ROWS", task_rows)
+    rng = random.Random(task_rows)
+    rows = [(rng.choice([None, *range(25)]), rng.choice("xxxxyz"), rng.randrange(4)) for _ in range(90)]
+    rows = [(a, b, c, f"{a}{c}") for a, b, c in rows]
+    found = column_dependencies({"t": spark.createDataFrame(rows, "a int, b string, c int, d string")}, 10)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == sorted(_expected("abcd", rows, 10))
+
+
 def test_rules_of_an_empty_table(spark):
     found = column_dependencies({"t": spark.createDataFrame([], "a int, b int")})
     assert sorted(tuple(r) for r in found.collect()) == [("t", "a", "b", 0, 0), ("t", "b", "a", 0, 0)]

@@ -27,7 +27,7 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
     rows = getattr(jobs, name)(spark, empty_dir).collect()
     if name in {"key_metrics", "conditional_counts", "date_validity_counts", "numeric_profile", "approx_numeric_profile",
                 "completeness", "row_uniqueness", "key_cardinality", "quality_scorecard", "silver_scorecard", "gold_integrity_checks",
-                "customer_date_range", "order_date_range", "load_silver", "publish_gold", "sales_reconciliation"}:
+                "customer_date_range", "order_date_range", "load_silver", "publish_gold", "sales_reconciliation", "column_dependencies"}:
         assert rows, f"{name} should still report its fixed rows"
     else:
         assert rows == [], f"{name} found something in empty tables"
