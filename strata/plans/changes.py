@@ -19,7 +19,8 @@ def table_changes(earlier: DataFrame, later: DataFrame, key: str, ignored: tuple
     """Keys whose rows differ between two states of a table: ``key_value``, ``change`` and ``changed_columns``.
 
     A key can have several rows, and repeated rows count.  Equal rows cancel out
-    first, so only the cells of differing rows are compared.  A key is 'added',
+    first, and cells are compared only for keys that both states have, so what
+    was added or removed is never taken apart.  A key is 'added',
     'removed' or 'changed'; for the last, the columns whose values differ are
     listed in table order, none if the same values are only combined otherwise.
     NULL is a key and a value like any other.
@@ -30,7 +31,8 @@ def table_changes(earlier: DataFrame, later: DataFrame, key: str, ignored: tuple
     rows = both.groupBy("__key", *columns).agg(F.sum("__old").alias("__old"), F.sum("__new").alias("__new"))
     keys = (rows.groupBy("__key").agg(F.sum("__old").alias("old"), F.sum("__new").alias("new"), F.bool_or(F.col("__old") != F.col("__new")).alias("differs"))
             .where("differs"))
-    cells = (rows.where("__old <> __new")
+    kept = keys.where("old > 0 AND new > 0").select(F.col("__key").alias("__kept"))
+    cells = (rows.where("__old <> __new").join(kept, F.col("__key").eqNullSafe(F.col("__kept")), "left_semi")
              .select("__key", (F.col("__new") - F.col("__old")).alias("more"), F.posexplode(F.array(*[F.col(c).cast("string") for c in columns])).alias("at", "value"))
              .groupBy("__key", "at", "value").agg(F.sum("more").alias("more")).where("more <> 0"))
     names = F.array(*map(F.lit, columns))

@@ -41,3 +41,10 @@ def test_equal_and_empty_tables(spark):
     one = spark.createDataFrame([(1, None)], "k int, a int")
     assert table_changes(none, none, "k").count() == table_changes(one, one, "k").count() == 0
     assert [tuple(r) for r in table_changes(none, one, "k").collect()] == [("1", "added", None)]
+
+
+def test_cells_are_compared_for_kept_keys_only(spark, capsys):
+    states = [spark.createDataFrame([(k, 1)], "k int, a int") for k in (1, 2)]
+    table_changes(*states, "k").explain(True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "LeftSemi" in optimized.split("posexplode", 1)[1]
