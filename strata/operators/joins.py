@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 DEFAULT_BROADCAST_BUDGET = 64 * 1024 * 1024
 # Session setting that overrides the budget, in bytes.
 BUDGET_SETTING = "strata.lookup.broadcastBytes"
+# In a packed lookup, 2**BLOCK_BITS neighbouring integers share a row, or so many texts on average; a row is charged these bytes besides its entries.
+BLOCK_BITS, TEXTS_PER_ROW, PACKED_ROW_BYTES = 7, 32, 128
 
 
 def broadcast_budget(df: DataFrame) -> int:
@@ -104,3 +106,53 @@ def lookup_join(
     if fits_broadcast(right, budget):
         return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
     return salted_join(left, right, left_key, right_key, how, key_source=key_source)
+
+
+def _packed_place(key: Column, text: bool, rows: int) -> tuple[Column, Column]:
+    """Row of a packed lookup that holds ``key``, and what stands for the key in that row."""
+    if text:
+        return F.pmod(F.xxhash64(key), F.lit(rows // TEXTS_PER_ROW + 1)), key
+    number = key.cast("long")
+    return F.shiftright(number, BLOCK_BITS), number.bitwiseAND(F.lit(2**BLOCK_BITS - 1)).cast("tinyint")
+
+
+def _packed_rows(lookup: DataFrame, key: str, value: str, text: bool, budget: int) -> int | None:
+    """Rows of ``lookup`` if it fits ``budget`` bytes once packed, else None."""
+    k = F.col(key)
+    extra = F.sum(F.octet_length(k)) if text else F.count_distinct(_packed_place(k, text, 0)[0])
+    rows, top, extra = lookup.agg(F.count(F.lit(1)), F.max(value), extra).first()
+    size = rows * (20 + PACKED_ROW_BYTES // TEXTS_PER_ROW) + (extra or 0) if text else 6 * rows + PACKED_ROW_BYTES * extra
+    return rows if size <= budget and (top or 0) < 2**31 else None
+
+
+def surrogate_join(left: DataFrame, lookup: DataFrame, left_key: str, right_key: str, surrogate: str, budget: int | None = None) -> DataFrame:
+    """``left`` with the column ``surrogate``: the number that ``lookup`` gives for ``left_key``, NULL if it has none.
+
+    A key that is repeated in ``lookup`` gives one row for each of its numbers.
+    ``right_key`` is an integer or a text, and ``surrogate`` isn't negative.
+
+    A lookup beyond the broadcast budget is packed first: many keys share one
+    row, as two arrays, which takes about a tenth of the memory.  So ``left``, by
+    far the larger side, stays where it is.  Only a lookup that is too large even
+    then is joined by a shuffle.
+    """
+    budget = broadcast_budget(left) if budget is None else budget
+    lookup = lookup.select(right_key, surrogate).where(F.col(right_key).isNotNull())
+    if fits_broadcast(lookup, budget):
+        return left.join(F.broadcast(lookup), left[left_key] == lookup[right_key], "left").drop(right_key)
+    text = isinstance(lookup.schema[right_key].dataType, T.StringType)
+    rows = _packed_rows(lookup, right_key, surrogate, text, budget)
+    repeated = lookup.groupBy(right_key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(right_key)
+    several = lookup.join(repeated, right_key, "left_semi").toDF("__key", "__number")
+    if rows is None or not fits_broadcast(several, budget):
+        return salted_join(left, lookup, left_key, right_key, key_source=left.select(left_key)).drop(right_key)
+
+    place, entry = _packed_place(F.col(right_key), text, rows)
+    packed = (lookup.groupBy(place.alias("__place")).agg(F.collect_list(F.struct(entry.alias("k"), F.col(surrogate).cast("int").alias("v"))).alias("__e"))
+              .select("__place", F.col("__e.k").alias("__keys"), F.col("__e.v").alias("__numbers")))
+    place, entry = _packed_place(F.col(left_key), text, rows)
+    found = F.get("__numbers", F.array_position("__keys", entry).cast("int") - 1)
+    number = F.coalesce("__number", found).cast(lookup.schema[surrogate].dataType)
+    return (left.join(F.broadcast(packed), place == F.col("__place"), "left")
+            .join(F.broadcast(several), F.col(left_key) == F.col("__key"), "left")
+            .select(*left.columns, number.alias(surrogate)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import parse_yyyymmdd, resolve_gender
 from strata.operators import profile
-from strata.operators.joins import lookup_join
+from strata.operators.joins import lookup_join, surrogate_join
 from strata.plans.star import Star
 from strata.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SOURCE_TABLES
 from strata.sources.raw import RawTables
@@ -272,9 +272,8 @@ def source_agreement(silver: RawTables) -> DataFrame:
 
 
 def _flag_missing(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    keys = dim.select(F.col(key).alias(f"__{key}")).where(F.col(f"__{key}").isNotNull()).distinct()
-    joined = lookup_join(fact, keys.withColumn(flag, F.lit(False)), key, f"__{key}", "left")
-    return joined.drop(f"__{key}").withColumn(flag, F.coalesce(F.col(flag), F.lit(True)))
+    keys = dim.select(F.col(key).alias("__known"), F.col(key).alias("__found")).distinct()
+    return surrogate_join(fact, keys, key, "__known", "__found").withColumn(flag, F.col("__found").isNull()).drop("__found")
 
 
 def orphan_facts(star: Star) -> DataFrame:
