@@ -30,24 +30,20 @@ def activity_rollup(lines: DataFrame, key: str, counterpart: str, averages: dict
     last order date and the month boundaries from first to last order.
 
     ``averages`` adds means over the entity's lines.  Several distinct counts in
-    one aggregate would copy every line once for each of them.  Here lines become
-    one row per order first, counterparts are counted apart, and the two meet at
-    entity grain.
+    one aggregate would copy every line once for each of them, with room for all
+    measures.  Here orders and counterparts are counted apart, in rows of two
+    columns, and all three parts meet at entity grain.
     """
-    averages = averages or {}
-    by_order = lines.groupBy(key, "order_number").agg(
-        F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"), F.min("order_date").alias("first"), F.max("order_date").alias("last"),
-        *[f(m).alias(f"{n}_{part}") for n, m in averages.items() for part, f in (("sum", F.sum), ("n", F.count))])
-    rolled = by_order.groupBy(key).agg(
-        F.count("order_number").alias("total_orders"),
-        F.sum("s").cast("long").alias("total_sales"),
-        F.sum("q").cast("long").alias("total_quantity"),
-        F.max("last").alias("last_order_date"),
-        month_diff(F.min("first"), F.max("last")).alias("month_lifespan"),
-        *[F.try_divide(F.sum(f"{n}_sum"), F.sum(f"{n}_n")).alias(n) for n in averages])
-    met = (lines.select(F.col(key).alias("__key"), counterpart).distinct()
-           .groupBy("__key").agg(F.count(counterpart).alias(f"__distinct_{counterpart}")))
-    return rolled.join(met, F.col(key).eqNullSafe(F.col("__key"))).drop("__key")
+    totals = lines.groupBy(key).agg(
+        F.sum("sales_amount").cast("long").alias("total_sales"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.max("order_date").alias("last_order_date"),
+        month_diff(F.min("order_date"), F.max("order_date")).alias("month_lifespan"),
+        *[F.avg(m).alias(name) for name, m in (averages or {}).items()])
+    for column, name in (("order_number", "total_orders"), (counterpart, f"__distinct_{counterpart}")):
+        met = lines.select(F.col(key).alias("__key"), column).distinct().groupBy("__key").agg(F.count(column).alias(name))
+        totals = totals.join(met, F.col(key).eqNullSafe(F.col("__key"))).drop("__key")
+    return totals
 
 
 def activity_kpis(rollup: DataFrame, as_of: date, per_order: str, per_month: str) -> DataFrame:
