@@ -125,7 +125,8 @@ def _packed_rows(lookup: DataFrame, key: str, value: str, text: bool, budget: in
     return rows if size <= budget and (top or 0) < 2**31 else None
 
 
-def surrogate_join(left: DataFrame, lookup: DataFrame, left_key: str, right_key: str, surrogate: str, budget: int | None = None) -> DataFrame:
+def surrogate_join(left: DataFrame, lookup: DataFrame, left_key: str, right_key: str, surrogate: str, budget: int | None = None,
+                   key_source: DataFrame | None = None) -> DataFrame:
     """``left`` with the column ``surrogate``: the number that ``lookup`` gives for ``left_key``, NULL if it has none.
 
     A key that is repeated in ``lookup`` gives one row for each of its numbers.
@@ -134,7 +135,7 @@ def surrogate_join(left: DataFrame, lookup: DataFrame, left_key: str, right_key:
     A lookup beyond the broadcast budget is packed first: many keys share one
     row, as two arrays, which takes about a tenth of the memory.  So ``left``, by
     far the larger side, stays where it is.  Only a lookup that is too large even
-    then is joined by a shuffle.
+    then is joined by a shuffle, with ``key_source`` as in ``salted_join``.
     """
     budget = broadcast_budget(left) if budget is None else budget
     lookup = lookup.select(right_key, surrogate).where(F.col(right_key).isNotNull())
@@ -145,7 +146,7 @@ def surrogate_join(left: DataFrame, lookup: DataFrame, left_key: str, right_key:
     repeated = lookup.groupBy(right_key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(right_key)
     several = lookup.join(repeated, right_key, "left_semi").toDF("__key", "__number")
     if rows is None or not fits_broadcast(several, budget):
-        return salted_join(left, lookup, left_key, right_key, key_source=left.select(left_key)).drop(right_key)
+        return salted_join(left, lookup, left_key, right_key, key_source=key_source).drop(right_key)
 
     place, entry = _packed_place(F.col(right_key), text, rows)
     packed = (lookup.groupBy(place.alias("__place")).agg(F.collect_list(F.struct(entry.alias("k"), F.col(surrogate).cast("int").alias("v"))).alias("__e"))

@@ -124,8 +124,8 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, keep
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         "sls_sales", "sls_quantity", "sls_price", *keep,
     )
-    with_product = surrogate_join(lines, prod_keys, "sls_prd_key", "fk_product_number", "product_key")
-    with_both = surrogate_join(with_product, cust_keys, "sls_cust_id", "fk_customer_id", "customer_key")
+    with_product = surrogate_join(lines, prod_keys, "sls_prd_key", "fk_product_number", "product_key", key_source=lines)
+    with_both = surrogate_join(with_product, cust_keys, "sls_cust_id", "fk_customer_id", "customer_key", key_source=lines)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),
