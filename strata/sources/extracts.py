@@ -97,13 +97,14 @@ def sort_lines(lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataF
     as ``reason``, ``first_field`` and ``line``, repeated ones each time.
     """
     fields = F.split("line", ",", -1)
-    complete = F.size(fields) == len(schema)
-    row = F.when(complete, _parsed(F.col("line"), f"{_columns(schema)}, malformed string"))
-    parsed = lines.withColumn("row", row)
-    sound = F.col("row").isNotNull() & F.col("row.malformed").isNull()
+    complete = F.size(fields).eqNullSafe(len(schema))
+    # As the output of a generator, the parsed row is computed once; a plain column would be computed again in each filter on it.
+    row = F.array(_parsed(F.col("line"), f"{_columns(schema)}, malformed string"))
+    parsed = lines.select("line", F.inline(row))
+    sound = complete & F.col("malformed").isNull()
     unreadable = [
         F.when((fields[i] != "") & _parsed(fields[i], _columns(T.StructType([f])))[f.name].isNull(), F.lit(f.name))
         for i, f in enumerate(schema.fields) if not isinstance(f.dataType, T.StringType)]
     reason = F.when(~complete, F.lit("field_count")).otherwise(F.coalesce(*unreadable, F.lit(None).cast("string")))
-    return (parsed.where(sound).select(*[F.col("row")[f.name].alias(f.name) for f in schema.fields]),
+    return (parsed.where(sound).select(*schema.names),
             parsed.where(~sound).select(reason.alias("reason"), fields[0].alias("first_field"), "line"))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from strata.plans import loads
 from strata.schemas import BRONZE, BRONZE_SCHEMAS, LOCATIONS, SALES, SOURCE_TABLES
-from strata.sources.extracts import EXTRACT_FILES
+from strata.sources.extracts import EXTRACT_FILES, sort_lines
 from strata.sources.warehouse import Warehouse, audit_log
 
 GOOD = ["SO1,BK-1,7,20240101,20240102,20240103,10,1,10", " SO2 ,BK-2,,,,,,,", "SO1,BK-1,7,20240101,20240102,20240103,10,1,10"]
@@ -55,3 +55,9 @@ def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
         assert sorted(map(tuple, warehouse.table(BRONZE, LOCATIONS).collect())) == [("AW-1", "DE"), ("AW-2", " ")]
     counts = {(r.table_name, r.rows_read, r.rows_written) for r in audit_log(warehouse).collect()}
     assert (SALES, 11, 3) in counts and (LOCATIONS, 3, 2) in counts
+
+
+def test_each_line_is_parsed_once(spark):
+    sound, _ = sort_lines(spark.createDataFrame([(line,) for line in GOOD], "line string"), BRONZE_SCHEMAS[SALES])
+    assert sound.count() == len(GOOD)
+    assert sound._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
