@@ -319,9 +319,15 @@ def grouped_frequencies(df: DataFrame, group_col: str, col: str, groups: Sequenc
 
 
 def key_format_profile(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
-    """(table_name, column_name, shape, row_count, example) per key shape, one scan."""
+    """(table_name, column_name, shape, row_count, example) per key shape, one scan.
+
+    Spark sorts all rows of a task to find the smallest text of each group,
+    unless the aggregate also collects something.  With a list that stays empty
+    a task holds one entry per shape, however many rows it reads.
+    """
     pairs = [F.struct(_lit_str(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
     long = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
     return (long.groupBy("column_name", key_shape(F.col("value")).alias("shape"))
-            .agg(F.count(F.lit(1)).alias("row_count"), F.min("value").alias("example"))
-            .select(_lit_str(table).alias("table_name"), "column_name", "shape", "row_count", "example"))
+            .agg(F.count(F.lit(1)).alias("row_count"), F.min("value").alias("smallest"), F.collect_list(F.lit(None).cast("string")).alias("empty"))
+            .select(_lit_str(table).alias("table_name"), "column_name", "shape", "row_count",
+                    F.coalesce("smallest", F.get("empty", F.lit(0))).alias("example")))

@@ -41,3 +41,11 @@ def test_scorecard_matches_single_checks(spark, odd_dir):
     assert card[("crm_sales_details", "order_chronology")] == jobs.chronology_violations(spark, odd_dir).count()
     mismatches = jobs.mismatch_rows(spark, odd_dir).where(F.col("rule") == "sales_vs_quantity_price").count()
     assert card[("crm_sales_details", "sales_mismatch")] == mismatches
+
+
+def test_key_shapes_are_counted_without_sorting_the_rows(spark):
+    from strata.operators.profile import key_format_profile
+    df = spark.createDataFrame([("SO2",), ("SO1",), ("s-1",), (None,), ("SO1",)], "k string")
+    shapes = key_format_profile(df, "t", ["k"])
+    assert sorted(map(tuple, shapes.collect())) == [("t", "k", "A-9", 1, "s-1"), ("t", "k", "AA9", 3, "SO1")]
+    assert "Sort" not in shapes._jdf.queryExecution().executedPlan().toString()
