@@ -81,10 +81,11 @@ def key_cardinality(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame
 def row_uniqueness(df: DataFrame, table: str) -> DataFrame:
     """Total rows and distinct whole rows (NULL equals NULL), in one shuffle.
 
-    Grouping by every column is partially aggregated on each map task, so
-    heavily repeated rows shrink before the shuffle.
+    Most rows of an extract occur once, so combining them before the shuffle
+    would save little and hold all rows of a task in memory.  They are dealt by
+    content first; a row with very many copies is only counted where it lands.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    groups = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     agg = groups.agg(F.sum("__n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return agg.select(_lit_str(table).alias("table_name"),
                       F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"),

@@ -49,3 +49,12 @@ def test_key_shapes_are_counted_without_sorting_the_rows(spark):
     shapes = key_format_profile(df, "t", ["k"])
     assert sorted(map(tuple, shapes.collect())) == [("t", "k", "A-9", 1, "s-1"), ("t", "k", "AA9", 3, "SO1")]
     assert "Sort" not in shapes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_whole_rows_are_dealt_before_they_are_combined(spark):
+    from strata.operators.profile import row_uniqueness
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (None, "a")], "n int, t string")
+    found = row_uniqueness(df, "t")
+    assert tuple(found.first()) == ("t", 5, 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")
