@@ -144,3 +144,12 @@ def test_silver_scorecard_shows_cleaned_defects_gone(spark, odd_dir):
                   ("crm_cust_info", "duplicate_key"), ("erp_cust_az12", "future_birthdate"),
                   ("crm_prd_info", "version_chronology"), ("crm_prd_info", "null_prd_cost")]:
         assert card[check] == 0, check
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), namespace="packed_")
+    warehouse.full_refresh(BRONZE, "numbers", spark.range(3))
+    warehouse.append_batch(BRONZE, "numbers", spark.range(3, 5), "later")
+    files = warehouse.table(BRONZE, "numbers").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    assert warehouse.table(BRONZE, "numbers").count() == 5
